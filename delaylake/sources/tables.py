@@ -16,7 +16,7 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

@@ -6,7 +6,9 @@ MapReduce and Beyond" (SoCC 2014).  Each round is one aggregation and one join
 over the edge list; the number of rounds grows with the logarithm of the
 component size, not with its diameter, so long routes converge quickly.  Every
 round is checkpointed to the session's reliable checkpoint folder, which keeps
-the plan short and lets a lost executor recompute only the current round.
+the plan short and lets a lost executor recompute only the current round.  The
+rounds stop when the edge list is a forest of stars, each centred on its
+component's smallest node.
 
 Nodes are (agency, stop_id); the label of a component is its smallest stop_id by
 binary code points, and stops of different agencies never connect.
@@ -28,20 +30,38 @@ MAX_ROUNDS = 100
 
 
 def stop_edges(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(nodes, edges): every non-NULL stop, and each adjacent pair of stops, in both directions."""
+    """(nodes, edges): every non-NULL stop, and each adjacent pair of stops, in both directions.
+
+    One pass over the feed emits, per list position, the stop itself and the pair
+    with its successor in both directions; the result is materialised once.
+    """
     trips = trip_entities(decoded)
     ids = F.transform(F.coalesce(F.col("tu.stop_time_update"), F.array()), lambda s: s["stop_id"])
     lists = trips.select("agency", ids.alias("ids"))
-    nodes = lists.select("agency", F.explode("ids").alias("stop_id")).where(F.col("stop_id").isNotNull()).distinct()
-    pairs = F.transform(
-        F.slice("ids", 2, F.greatest(F.size("ids") - 1, F.lit(0))),
-        lambda later, i: F.struct(F.get(F.col("ids"), i).alias("u"), later.alias("v")),
-    )
-    adjacent = lists.select("agency", F.explode(pairs).alias("p")).select("agency", "p.u", "p.v").where(
-        F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v"))
-    )
-    both = adjacent.unionByName(adjacent.select("agency", F.col("v").alias("u"), F.col("u").alias("v")))
-    return nodes, both.distinct()
+    links = F.flatten(F.transform(
+        "ids",
+        lambda u, i: F.array(
+            F.struct(u.alias("u"), F.lit(None).cast("string").alias("v")),
+            F.struct(u.alias("u"), F.get(F.col("ids"), i + 1).alias("v")),
+            F.struct(F.get(F.col("ids"), i + 1).alias("u"), u.alias("v")),
+        ),
+    ))
+    raw = lists.select("agency", F.explode(links).alias("l")).select("agency", "l.u", "l.v").where(
+        F.col("u").isNotNull()
+    ).distinct()
+    raw = _materialise(raw)
+    nodes = raw.select("agency", F.col("u").alias("stop_id")).distinct()
+    edges = raw.where(F.col("v").isNotNull() & (F.col("u") != F.col("v")))
+    return nodes, edges
+
+
+def _materialise(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint computed once (kept in memory while it is written)."""
+    checkpoint_root(df.sparkSession)
+    kept = df.persist()
+    saved = kept.checkpoint()
+    kept.unpersist()
+    return saved
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -66,18 +86,29 @@ def _symmetric(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select("agency", F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
 
+def is_star_forest(edges: DataFrame) -> bool:
+    """True when every component is a star around its smallest node.
+
+    That holds exactly when no node has two smaller neighbours, or a smaller and a
+    larger one; one aggregation over the edge list decides it.
+    """
+    degrees = edges.groupBy("agency", "u").agg(
+        F.count_if(F.col("v") < F.col("u")).alias("smaller"), F.count_if(F.col("v") > F.col("u")).alias("larger")
+    )
+    offending = degrees.where((F.col("smaller") > 1) | ((F.col("smaller") == 1) & (F.col("larger") > 0)))
+    return offending.limit(1).count() == 0
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(agency, stop_id, component) for every node."""
-    checkpoint_root(nodes.sparkSession)
-    current = edges.checkpoint()
+    current = edges
     for round_no in range(max_rounds):
-        large = _symmetric(_large_star(current)).checkpoint()
-        small = _symmetric(_small_star(large)).checkpoint()
-        changed = small.exceptAll(current).limit(1).count() + current.exceptAll(small).limit(1).count()
-        current = small
-        log.info("components: round %d, changed=%s", round_no + 1, bool(changed))
-        if not changed:
+        if is_star_forest(current):
+            log.info("components: stars after %d rounds", round_no)
             break
+        # Large-star emits only edges from a node down to a smaller one, which is all
+        # that small-star reads; one symmetric copy per round feeds the next round.
+        current = _materialise(_symmetric(_small_star(_large_star(current))))
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labels = current.where(F.col("v") < F.col("u")).groupBy("agency", "u").agg(F.min("v").alias("component"))

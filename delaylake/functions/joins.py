@@ -12,11 +12,12 @@ DEFAULT_BROADCAST_ROWS = 200_000
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after counting it.
 
-    The side is cached so that the count and the join read it once.  A side above
-    ``max_rows`` is returned unmarked and joins by shuffle, where adaptive execution
-    still splits skewed partitions.
+    A side within the bound is cached so that the count and the join read it once.
+    A side above ``max_rows`` is returned unmarked and uncached and joins by
+    shuffle, where adaptive execution still splits skewed partitions.
     """
     cached = df.cache()
     if cached.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(cached)
-    return cached
+    cached.unpersist()
+    return df

@@ -129,3 +129,12 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
     dlmb = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
     return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+
+
+def entity_fields(*fields: str) -> Column:
+    """The feed's entities reduced to the named fields, as an array of structs.
+
+    Built from ``entity.<field>`` array extractions, which Spark prunes down to the
+    Parquet scan, so a trip report never reads the vehicle or alert columns.
+    """
+    return F.arrays_zip(*[F.col(f"entity.{f}").alias(f) for f in fields])

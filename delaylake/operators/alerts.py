@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from delaylake.functions.columns import utc_date
+from delaylake.functions.columns import entity_fields, utc_date
 from delaylake.functions.joins import broadcast_if_small
 
 ALWAYS_START = -(2**63)
@@ -16,7 +16,7 @@ def alert_entities(decoded: DataFrame) -> DataFrame:
     """(agency, captured_at, entity_id, alert) for every alert entity of successfully decoded polls."""
     extra = [c for c in ("path",) if c in decoded.columns]
     return decoded.where(F.col("decode_error").isNull()).select(
-        *extra, "agency", "captured_at", F.explode("entity").alias("e")
+        *extra, "agency", "captured_at", F.explode(entity_fields("id", "alert")).alias("e")
     ).where(F.col("e.alert").isNotNull()).select(
         *extra, "agency", "captured_at", F.col("e.id").alias("entity_id"), F.col("e.alert").alias("alert")
     )

@@ -2,7 +2,7 @@
 
 Components are found with the alternating large-star / small-star rounds of
 Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, "Connected Components in
-MapReduce and Beyond" (SoCC 2014).  Each round is one aggregation and one join
+MapReduce and Beyond" (SoCC 2014).  Each round is a windowed minimum per node
 over the edge list; the number of rounds grows with the logarithm of the
 component size, not with its diameter, so long routes converge quickly.  Every
 round is checkpointed to the session's reliable checkpoint folder, which keeps
@@ -18,10 +18,9 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from delaylake.operators.trips import trip_entities
 from delaylake.session import checkpoint_root
 
 log = logging.getLogger(__name__)
@@ -35,9 +34,9 @@ def stop_edges(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     One pass over the feed emits, per list position, the stop itself and the pair
     with its successor in both directions; the result is materialised once.
     """
-    trips = trip_entities(decoded)
-    ids = F.transform(F.coalesce(F.col("tu.stop_time_update"), F.array()), lambda s: s["stop_id"])
-    lists = trips.select("agency", ids.alias("ids"))
+    polls = decoded.where(F.col("decode_error").isNull())
+    stop_lists = F.transform(F.col("entity.trip_update.stop_time_update"), lambda stops: stops["stop_id"])
+    lists = polls.select("agency", F.explode(stop_lists).alias("ids")).where(F.col("ids").isNotNull())
     links = F.flatten(F.transform(
         "ids",
         lambda u, i: F.array(
@@ -66,19 +65,20 @@ def _materialise(df: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of u to the smallest node of u's neighbourhood."""
-    mins = edges.groupBy("agency", "u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    joined = edges.join(mins, ["agency", "u"]).where(F.col("v") > F.col("u"))
-    return joined.select("agency", F.col("v").alias("u"), F.col("m").alias("v"))
+    around_u = Window.partitionBy("agency", "u")
+    with_min = edges.withColumn("m", F.least(F.min("v").over(around_u), F.col("u")))
+    return with_min.where(F.col("v") > F.col("u")).select("agency", F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Connect u and its smaller neighbours to the smallest of them."""
-    down = edges.where(F.col("v") < F.col("u"))
-    mins = down.groupBy("agency", "u").agg(F.min("v").alias("m"))
-    to_min = down.join(mins, ["agency", "u"]).where(F.col("v") != F.col("m")).select(
-        "agency", F.col("v").alias("u"), F.col("m").alias("v")
-    )
-    self_to_min = mins.select("agency", "u", F.col("m").alias("v"))
+    """Connect u and its smaller neighbours to the smallest of them.
+
+    Reads only edges pointing down (v < u), which is what large-star emits.
+    """
+    around_u = Window.partitionBy("agency", "u")
+    down = edges.where(F.col("v") < F.col("u")).withColumn("m", F.min("v").over(around_u))
+    to_min = down.where(F.col("v") != F.col("m")).select("agency", F.col("v").alias("u"), F.col("m").alias("v"))
+    self_to_min = down.select("agency", "u", F.col("m").alias("v"))
     return to_min.unionByName(self_to_min)
 
 

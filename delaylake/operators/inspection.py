@@ -19,7 +19,7 @@ def layer_counts(decoded: DataFrame, lines: DataFrame, silver: DataFrame) -> Dat
         "agency", utc_date("captured_at").alias("day")
     ).agg(
         F.count(F.lit(1)).alias("polls"),
-        F.coalesce(F.sum(F.coalesce(F.size("entity"), F.lit(0))), F.lit(0)).cast("bigint").alias("items"),
+        F.coalesce(F.sum(F.coalesce(F.size("entity.id"), F.lit(0))), F.lit(0)).cast("bigint").alias("items"),
     ).select(F.lit("feed").alias("layer"), "agency", "day", "polls", "items")
 
     envelopes = parse_envelopes(lines).where(F.col("parseable"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaylake.functions.columns import iso_text, utc_date, utc_date_of_epoch
+from delaylake.functions.columns import entity_fields, iso_text, utc_date, utc_date_of_epoch
 from delaylake.operators.sequences import with_previous
 
 
@@ -19,7 +19,7 @@ def trip_entities(decoded: DataFrame, feed_type: str | None = None) -> DataFrame
     polls = decoded.where(F.col("decode_error").isNull())
     if feed_type is not None:
         polls = polls.where(F.col("feed_type") == feed_type)
-    return polls.select("agency", "captured_at", F.explode("entity").alias("e")).where(
+    return polls.select("agency", "captured_at", F.explode(entity_fields("id", "trip_update")).alias("e")).where(
         F.col("e.trip_update").isNotNull()
     ).select("agency", "captured_at", F.col("e.id").alias("entity_id"), F.col("e.trip_update").alias("tu"))
 

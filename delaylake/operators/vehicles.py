@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaylake.functions.columns import haversine_m, utc_date, utc_date_of_epoch
+from delaylake.functions.columns import entity_fields, haversine_m, utc_date, utc_date_of_epoch
 from delaylake.operators.sequences import with_previous
 
 VEHICLE_COLUMNS = [
@@ -19,7 +19,7 @@ def vehicle_entities(decoded: DataFrame) -> DataFrame:
     """One flat row per entity carrying a vehicle position, from successfully decoded polls."""
     extra = [c for c in ("path",) if c in decoded.columns]
     ents = decoded.where(F.col("decode_error").isNull()).select(
-        *extra, "agency", "captured_at", F.explode("entity").alias("e")
+        *extra, "agency", "captured_at", F.explode(entity_fields("id", "vehicle")).alias("e")
     ).where(F.col("e.vehicle").isNotNull())
     v = "e.vehicle"
     return ents.select(
@@ -104,15 +104,13 @@ def vehicle_segment_speeds(decoded: DataFrame) -> DataFrame:
 
 def trips_without_positions(decoded: DataFrame) -> DataFrame:
     """(agency, day, trip) of trip updates that no vehicle position of that agency named that day."""
-    ok = decoded.where(F.col("decode_error").isNull()).select(
-        "agency", utc_date("captured_at").alias("day"), F.explode("entity").alias("e")
-    )
-    trips = ok.select("agency", "day", F.col("e.trip_update.trip.trip_id").alias("trip_id")).where(
+    ok = decoded.where(F.col("decode_error").isNull()).select("agency", utc_date("captured_at").alias("day"), "entity")
+    trips = ok.select("agency", "day", F.explode("entity.trip_update.trip.trip_id").alias("trip_id")).where(
         F.col("trip_id").isNotNull()
     ).distinct()
     seen = ok.select(
         F.col("agency").alias("v_agency"), F.col("day").alias("v_day"),
-        F.col("e.vehicle.trip.trip_id").alias("v_trip"),
+        F.explode("entity.vehicle.trip.trip_id").alias("v_trip"),
     ).where(F.col("v_trip").isNotNull()).distinct()
     return trips.join(
         seen,

@@ -8,10 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylake.operators import alerts, feeds, graph, inspection, trips, vehicles
+from delaylake.operators import alerts, envelopes, feeds, graph, inspection, trips, vehicles
 from delaylake.session import fresh_location
 from delaylake.sources import tables
 from delaylake.sources.feed_decoder import decode_feed_payloads
+from delaylake.sources.payloads import feed_scan
 
 
 def decoded_payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -23,6 +24,26 @@ def decode_feed_payloads_run(spark: SparkSession, root: str) -> DataFrame:
     return decoded_payloads(spark, root)
 
 
+def trip_update_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Landed payload files of the trip-updates feed, as the binary-file listing gives them."""
+    return feed_scan(tables.feed_payloads(spark, root), "trip_updates")
+
+
+def decode_trip_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Trip-updates payloads decoded into nested trip entities, field presence kept."""
+    return decode_feed_payloads(trip_update_payloads(spark, root))
+
+
+def flatten_stop_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Stop records of every decoded poll, with trip fields repeated and unset values defaulted."""
+    return envelopes.flatten_stop_updates(tables.decoded_feeds(spark, root))
+
+
+def envelope_json(spark: SparkSession, root: str) -> DataFrame:
+    """The one-line JSON envelope of every decoded poll, as bronze stores it."""
+    return envelopes.envelope_lines(envelopes.build_envelopes(tables.decoded_feeds(spark, root)))
+
+
 def decode_vehicle_positions(spark: SparkSession, root: str) -> DataFrame:
     return vehicles.decode_vehicle_positions(decoded_payloads(spark, root))
 

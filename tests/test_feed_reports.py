@@ -1,5 +1,6 @@
 """Reports over decoded feeds against reference SQL, and the stop graph against union-find."""
 
+import json
 import os
 from collections import defaultdict
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from delaylake.operators import alerts, feeds, inspection, trips, vehicles
+from delaylake.operators import envelopes as envelopes_sql
 from delaylake.plans import feed_reports as fr
 from tests.oracle import assert_same_rows
 
@@ -84,3 +86,21 @@ def test_stop_graph_components_union_find(spark, request, scale):
         want |= {(a, s, label) for a, s in nodes}
     got = {tuple(r) for r in fr.stop_graph_components(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_flatten_stop_updates_matches_reference_sql(spark, request, scale):
+    root = request.getfixturevalue(scale)
+    flat = fr.flatten_stop_updates(spark, root)
+    assert_same_rows(flat, root, envelopes_sql.FLATTEN_STOP_UPDATES_SQL)
+    # Records keep feed order inside each poll, and their count is each envelope's entity_count.
+    env = fr.envelope_json(spark, root)
+    # A poll stored twice in the decoded table is flattened twice; positions stay 0..n-1.
+    per_poll = flat.groupBy("agency", "feed_type", "ingested_at").agg(
+        F.count_distinct("record_index").alias("n"), F.max("record_index").alias("last")
+    )
+    assert per_poll.where(F.col("last") != F.col("n") - 1).count() == 0
+    counts = {(r.agency, r.feed_type, json.loads(r.value)["ingested_at"]): json.loads(r.value)["entity_count"]
+              for r in env.collect()}
+    for r in per_poll.collect():
+        assert counts[(r.agency, r.feed_type, r.ingested_at)] == r.n

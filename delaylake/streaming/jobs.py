@@ -5,7 +5,8 @@
   once across stops and restarts; malformed lines are counted per batch.
 * :func:`start_bronze_stream`: landed payloads to bronze envelopes.  Each batch is
   decoded in its tasks; polls already stored are skipped and undecodable files go
-  to a quarantine, so replaying a batch after a failure adds nothing twice.
+  to a quarantine partitioned by capture day, so replaying a batch after a failure
+  adds nothing twice and each batch reads only its own days of either store.
 * :func:`start_route_metrics_stream`: the gold measures kept up to date in the
   query's state store; the complete table is published after every batch.
 * :func:`start_windowed_delays`: mean arrival delay per route in event-time
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from delaylake.functions.columns import path_feed_type
+from delaylake.functions.columns import path_date, path_feed_type
 from delaylake.functions.measures import delay_measures
 from delaylake.operators.envelopes import build_envelopes
 from delaylake.operators.silver import silver_by_path_date
@@ -32,6 +33,7 @@ ROUTE_METRICS_STREAM_SCHEMA = (
     "route_id STRING, avg_arrival_delay DOUBLE, max_arrival_delay INT, min_arrival_delay INT, "
     "delay_variability DOUBLE, total_records BIGINT"
 )
+QUARANTINE_SCHEMA = "path STRING, decode_error STRING, batch_id BIGINT, day DATE"
 WINDOWED_DELAYS_SCHEMA = (
     "window_start TIMESTAMP, window_end TIMESTAMP, route_id STRING, avg_arrival_delay DOUBLE, records BIGINT"
 )
@@ -91,12 +93,16 @@ def _store_batch(bronze_root: str, quarantine_root: str):
         try:
             write_bronze(spark, build_envelopes(decoded), bronze_root)
             failed = decoded.where(F.col("decode_error").isNotNull()).select(
-                "path", "decode_error", F.lit(batch_id).alias("batch_id")
+                "path", "decode_error", F.lit(batch_id).alias("batch_id"), path_date("path").alias("day")
             )
-            if path_exists(spark, quarantine_root):
-                seen = spark.read.parquet(quarantine_root).select(F.col("path").alias("q_path"))
+            days = [r[0] for r in failed.select("day").distinct().collect()]
+            if days and path_exists(spark, quarantine_root):
+                # Only the quarantine folders of this batch's days are read.
+                seen = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_root).where(
+                    F.col("day").isin(days)
+                ).select(F.col("path").alias("q_path"))
                 failed = failed.join(seen, F.col("path") == F.col("q_path"), "left_anti")
-            failed.write.mode("append").parquet(quarantine_root)
+            failed.write.mode("append").partitionBy("day").parquet(quarantine_root)
         finally:
             decoded.unpersist()
 

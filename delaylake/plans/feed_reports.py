@@ -53,8 +53,14 @@ def decode_service_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_error_report(spark: SparkSession, root: str) -> DataFrame:
-    """Decode outcome counts per agency, feed type and day; failed paths go to a quarantine folder."""
-    outcomes = feeds.payload_outcomes(tables.feed_payloads(spark, root)).cache()
+    """Decode outcome counts per agency, feed type and day; failed paths go to a quarantine folder.
+
+    The outcomes are written once and read twice (quarantine and report), so each
+    payload is parsed a single time.
+    """
+    outcomes_path = fresh_location(spark, "payload-outcomes")
+    feeds.payload_outcomes(tables.feed_payloads(spark, root)).write.parquet(outcomes_path)
+    outcomes = spark.read.parquet(outcomes_path)
     outcomes.where(F.col("outcome") == "failed").select("path", "length", "decode_error").write.mode(
         "append"
     ).parquet(fresh_location(spark, "payload-quarantine"))

@@ -6,6 +6,8 @@ yields a DataFrame of the right shape, and Spark never samples files to infer on
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -16,16 +18,21 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None) -> DataFrame:
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    return reader.parquet(*([path] if isinstance(path, str) else path))
+
 
+def read_silver(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Silver stop rows of one or several silver roots (one root per agency).
 
-def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    """Silver stop rows; partition_date is discovered from folders or read from files."""
-    return read_parquet(spark, path, schemas.SILVER)
+    partition_date is discovered from the date folders or read from the files.
+    Several roots are read one by one and unioned, as each has its own folders.
+    """
+    roots = [path] if isinstance(path, str) else list(path)
+    return reduce(DataFrame.unionByName, [read_parquet(spark, r, schemas.SILVER) for r in roots])
 
 
 def read_gold(spark: SparkSession, path: str) -> DataFrame:

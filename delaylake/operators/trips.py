@@ -218,9 +218,9 @@ def stop_headways(decoded: DataFrame) -> DataFrame:
         & F.col("s.stop_id").isNotNull() & F.col("s.arrival.time").isNotNull()
     ).select("agency", "route_id", F.col("s.stop_id").alias("stop_id"), "trip_id", "captured_at",
              F.col("s.arrival.time").alias("arrival_time"))
-    latest = rows.groupBy("agency", "route_id", "stop_id", "trip_id").agg(
-        F.max(F.struct("captured_at", "arrival_time")).alias("l")
-    ).select("agency", "route_id", "stop_id", "trip_id", F.col("l.arrival_time").alias("arrival_time"))
+    key = ["agency", "route_id", "stop_id", "trip_id"]
+    per_poll = rows.groupBy(*key, "captured_at").agg(F.max("arrival_time").alias("arrival_time"))
+    latest = per_poll.groupBy(*key).agg(F.max_by("arrival_time", "captured_at").alias("arrival_time"))
     linked = with_previous(
         latest, ["agency", "route_id", "stop_id"], ["arrival_time", "trip_id"],
         utc_date_of_epoch("arrival_time"), ["trip_id", "arrival_time"],

@@ -20,6 +20,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", checkpoints)
+        .config("spark.sql.warehouse.dir", os.path.join(checkpoints, "warehouse"))
         .config("spark.driver.memory", "4g")
         .getOrCreate()
     )

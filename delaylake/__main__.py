@@ -64,7 +64,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> dict:
 
     if args.command == "bronze":
         decoded = decode_feed_payloads(read_landed_payloads(spark, args.landing))
-        return lake_jobs.load_bronze(spark, decoded, args.bronze)
+        return lake_jobs.load_bronze(spark, decoded, args.bronze, dedupe=False)
     if args.command == "silver":
         lines = read_bronze_text(spark, args.bronze).where(
             (F.col("agency") == args.agency) & (F.col("feed_type") == "trip_updates")

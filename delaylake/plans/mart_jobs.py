@@ -74,7 +74,7 @@ def feed_to_mart(spark: SparkSession, payloads: DataFrame, lake_root: str, table
     lake = lake_root.rstrip("/")
     counts: dict = {}
     decoded = decode_feed_payloads(payloads)
-    counts["bronze"] = write_bronze(spark, build_envelopes(decoded), f"{lake}/bronze")
+    counts["bronze"] = write_bronze(spark, build_envelopes(decoded, dedupe=False), f"{lake}/bronze")
 
     lines = read_bronze_text(spark, f"{lake}/bronze").where(F.col("feed_type") == "trip_updates")
     parsed = parse_envelopes(lines.select("path", "value"))

@@ -91,7 +91,7 @@ def _store_batch(bronze_root: str, quarantine_root: str):
         spark = batch.sparkSession
         decoded = decode_feed_payloads(batch).persist()
         try:
-            write_bronze(spark, build_envelopes(decoded), bronze_root)
+            write_bronze(spark, build_envelopes(decoded, dedupe=False), bronze_root)
             failed = decoded.where(F.col("decode_error").isNotNull()).select(
                 "path", "decode_error", F.lit(batch_id).alias("batch_id"), path_date("path").alias("day")
             )

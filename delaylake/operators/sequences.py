@@ -30,10 +30,13 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], bucket: Colu
     rows = df.withColumn(b, bucket)
     payload = F.struct(*[F.col(c) for c in carry])
     in_bucket = Window.partitionBy(*keys, b).orderBy(*order)
-    rows = rows.withColumn(name, F.lag(payload).over(in_bucket))
+    rows = rows.withColumns({
+        name: F.lag(payload).over(in_bucket),
+        "_bucket_end": F.lead(F.lit(True)).over(in_bucket).isNull(),
+    })
 
-    sort_key = F.struct(*[F.col(c) for c in order])
-    last = rows.groupBy(*keys, b).agg(F.max_by(payload, sort_key).alias("_last"))
+    # The last row of each bucket is the one the window gives no successor.
+    last = rows.where(F.col("_bucket_end")).select(*keys, b, payload.alias("_last"))
     across = Window.partitionBy(*keys).orderBy(b)
     last = last.withColumn("_prev_last", F.lag("_last").over(across)).select(
         *[F.col(k).alias(f"_k_{k}") for k in keys], F.col(b).alias("_k_bucket"), "_prev_last"
@@ -43,5 +46,5 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], bucket: Colu
                   F.col(b) == F.col("_k_bucket"))
     joined = rows.join(broadcast_if_small(last), cond, "left")
     return joined.withColumn(name, F.coalesce(F.col(name), F.col("_prev_last"))).drop(
-        b, "_prev_last", "_k_bucket", *[f"_k_{k}" for k in keys]
+        b, "_bucket_end", "_prev_last", "_k_bucket", *[f"_k_{k}" for k in keys]
     )

@@ -5,8 +5,8 @@ Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, "Connected Components in
 MapReduce and Beyond" (SoCC 2014).  Each round is a windowed minimum per node
 over the edge list; the number of rounds grows with the logarithm of the
 component size, not with its diameter, so long routes converge quickly.  Every
-round is checkpointed to the session's reliable checkpoint folder, which keeps
-the plan short and lets a lost executor recompute only the current round.  The
+round is written to the session's shared checkpoint folder, which keeps the plan
+short and lets a lost executor recompute only the current round.  The
 rounds stop when the edge list is a forest of stars, each centred on its
 component's smallest node.
 
@@ -21,7 +21,7 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from delaylake.session import checkpoint_root
+from delaylake.functions.lineage import materialise
 
 log = logging.getLogger(__name__)
 
@@ -48,21 +48,12 @@ def stop_edges(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     raw = lists.select("agency", F.explode(links).alias("l")).select("agency", "l.u", "l.v").where(
         F.col("u").isNotNull()
     ).distinct()
-    raw = _materialise(raw)
+    raw = materialise(raw, "stop-graph-edges")
     nodes = raw.select("agency", F.col("u").alias("stop_id")).distinct()
     edges = raw.where(F.col("v").isNotNull() & (F.col("u") != F.col("v")))
     return nodes, edges
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint computed once (kept in memory while it is written)."""
-    checkpoint_root(df.sparkSession)
-    kept = df.persist()
-    saved = kept.checkpoint()
-    kept.unpersist()
-    return saved
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of u to the smallest node of u's neighbourhood."""
     around_u = Window.partitionBy("agency", "u")
@@ -108,7 +99,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
             break
         # Large-star emits only edges from a node down to a smaller one, which is all
         # that small-star reads; one symmetric copy per round feeds the next round.
-        current = _materialise(_symmetric(_small_star(_large_star(current))))
+        current = materialise(_symmetric(_small_star(_large_star(current))), "stop-graph-round")
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labels = current.where(F.col("v") < F.col("u")).groupBy("agency", "u").agg(F.min("v").alias("component"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaylake.functions.columns import entity_fields, haversine_m, utc_date, utc_date_of_epoch
+from delaylake.functions.joins import broadcast_if_small
 from delaylake.operators.sequences import with_previous
 
 VEHICLE_COLUMNS = [
@@ -50,9 +51,20 @@ def decode_vehicle_positions(decoded_payloads: DataFrame) -> DataFrame:
 def vehicle_latest_position(decoded: DataFrame) -> DataFrame:
     """Per (agency, vehicle): the report with the greatest vehicle timestamp, ties by capture then entity id."""
     rows = vehicle_entities(decoded).where(F.col("vehicle_id").isNotNull() & F.col("vehicle_timestamp").isNotNull())
+    # Newest report time per vehicle: a hash aggregate with one row per vehicle, so the
+    # filter below broadcasts it (after a size check) and only the tied rows remain.
+    newest = rows.groupBy("agency", "vehicle_id").agg(F.max("vehicle_timestamp").alias("newest")).select(
+        F.col("agency").alias("n_agency"), F.col("vehicle_id").alias("n_vehicle"), "newest"
+    )
+    at_newest = rows.join(
+        broadcast_if_small(newest),
+        F.col("agency").eqNullSafe(F.col("n_agency")) & (F.col("vehicle_id") == F.col("n_vehicle"))
+        & (F.col("vehicle_timestamp") == F.col("newest")),
+        "left_semi",
+    )
     payload = F.struct("vehicle_timestamp", "captured_at", "trip_id", "route_id", "latitude", "longitude", "stop_id")
-    order = F.struct("vehicle_timestamp", "captured_at", "entity_id")
-    latest = rows.groupBy("agency", "vehicle_id").agg(F.max_by(payload, order).alias("r"))
+    order = F.struct("captured_at", "entity_id")
+    latest = at_newest.groupBy("agency", "vehicle_id").agg(F.max_by(payload, order).alias("r"))
     return latest.select("agency", "vehicle_id", "r.*")
 
 

@@ -89,10 +89,6 @@ def path_date(path: str | Column) -> Column:
     return F.try_to_date(F.nullif(F.regexp_extract(col_(path), _LAYOUT, 3), F.lit("")), "yyyy-MM-dd")
 
 
-def path_file(path: str | Column) -> Column:
-    return F.nullif(F.regexp_extract(col_(path), _LAYOUT, 4), F.lit(""))
-
-
 def path_capture_instant(path: str | Column) -> Column:
     """Capture instant (UTC, whole second) from .../YYYY-MM-DD/HH-MM-SS.<ext>."""
     stamp = F.regexp_extract(col_(path), r"(\d{4}-\d{2}-\d{2})/(\d{2})-(\d{2})-(\d{2})\.[^/.]+$", 0)

@@ -38,6 +38,7 @@ def field_float(num, value):
 
 
 def feed(*entities, stamp=1772438400):
+    """A feed message made up for the tests, encoded by hand."""
     header = field_bytes(1, "2.0") + field_varint(3, stamp)
     return field_bytes(1, header) + b"".join(field_bytes(2, e) for e in entities)
 

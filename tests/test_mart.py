@@ -14,6 +14,7 @@ from delaylake.sources import tables
 from delaylake.sources.feed_decoder import decode_feed_payloads
 from tests.oracle import assert_same_rows
 
+# Gold and mart rows in these tests are made up for the tests.
 GOLD = ("route_id STRING, avg_arrival_delay DOUBLE, max_arrival_delay INT, min_arrival_delay INT, "
         "delay_variability DOUBLE, total_records BIGINT, calculated_at TIMESTAMP")
 T0 = dt.datetime(2026, 3, 16, 1, 2, 3)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from delaylake.operators import bronze_audit
 from delaylake.plans import lake_jobs
 from delaylake.session import fresh_location
+from delaylake.sinks.lake import write_silver_dates
 from delaylake.sources.tables import read_silver
 from tests import bronze_reference as ref
 
@@ -140,3 +141,30 @@ def test_duplicate_envelopes_matches_reference(spark, root):
             want.add((env["ingested_at"], env["agency"], env["feed_type"], len(ps), min(ps)))
     df = bronze_audit.duplicate_envelopes(spark.read.parquet(os.path.join(root, "bronze_lines.parquet")))
     assert set(tuple(r) for r in df.collect()) == want
+
+
+def test_build_silver_reports_malformed_lines(spark, odd):
+    lines = spark.read.parquet(os.path.join(odd, "bronze_lines.parquet"))
+    py = lines_of(odd)
+    folders = Counter(ref.path_parts(p) for p, _ in py if ref.path_parts(p)[1] == "trip_updates")
+    (agency, _, date), _ = folders.most_common(1)[0]
+    counts = lake_jobs.build_silver(spark, lines, fresh_location(spark, "t-malformed"), agency, date)
+    want_bad = 0
+    for path, value in py:
+        if ref.path_parts(path) != (agency, "trip_updates", date):
+            continue
+        obj = ref.load_object(value)
+        want_bad += obj is None or ref.read_envelope(obj)[1]
+    assert counts["malformed"] == want_bad
+    assert counts["lines"] == folders[(agency, "trip_updates", date)]
+
+
+def test_static_overwrite_replaces_the_whole_table(spark, sf001):
+    root = fresh_location(spark, "t-static")
+    lines = spark.read.parquet(os.path.join(sf001, "bronze_lines.parquet"))
+    lake_jobs.build_silver(spark, lines, root, "PORTMERE", "2026-03-08")
+    day = read_silver(spark, root).limit(3)
+    rows = spark.createDataFrame(day.collect(), day.schema).withColumn("partition_date", F.lit(dt.date(2026, 3, 9)))
+    write_silver_dates(spark, rows, root, mode="static")
+    dates = {r.partition_date for r in read_silver(spark, root).select("partition_date").distinct().collect()}
+    assert dates == {dt.date(2026, 3, 9)}

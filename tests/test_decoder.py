@@ -4,11 +4,13 @@ import os
 import struct
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from delaylake.operators import feeds, vehicles
 from delaylake.plans import feed_reports as fr
 from delaylake.sources.feed_decoder import decode_feed_payloads, decode_payload
+from delaylake.sources.payloads import feed_scan
 
 
 def varint(n):
@@ -118,3 +120,10 @@ def test_flat_vehicle_and_alert_rows(spark, sf001):
     service = fr.decode_service_alerts(spark, sf001)
     assert service.where(F.col("active_period").isNull() | F.col("informed_entity").isNull()).count() == 0
     assert service.where(~F.col("path").contains("/service_alerts/")).count() == 0
+
+
+def test_unknown_feed_type_is_an_error(spark, sf001):
+    payloads = spark.read.parquet(os.path.join(sf001, "feed_payloads.parquet"))
+    with pytest.raises(ValueError):
+        feed_scan(payloads, "bus_positions")
+    assert feed_scan(payloads, "service_alerts").where(~F.col("path").contains("/service_alerts/")).count() == 0

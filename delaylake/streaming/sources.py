@@ -21,12 +21,18 @@ def stream_parquet_table(spark: SparkSession, folder: str, name: str, schema: St
     return reader.option("recursiveFileLookup", "true").parquet(folder)
 
 
-def stream_bronze_text(spark: SparkSession, bronze_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """(path, value) lines of bronze files as they land."""
+def stream_bronze_text(spark: SparkSession, bronze_root: str, feed_type: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """(path, value) lines of bronze files as they land.
+
+    With ``feed_type``, only that feed's folders of the agency/feed_type/date layout
+    written by this library are listed, so other feeds' files are never touched.
+    """
     reader = spark.readStream.schema("value STRING").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.text(bronze_root).select(F.col("_metadata.file_path").alias("path"), "value")
+    source = bronze_root if feed_type is None else f"{bronze_root.rstrip('/')}/*/feed_type={feed_type}"
+    return reader.text(source).select(F.col("_metadata.file_path").alias("path"), "value")
 
 
 def stream_landed_payloads(spark: SparkSession, landing_root: str, pattern: str = "*.pb",

@@ -18,8 +18,10 @@ from delaylake.session import fresh_location
 from delaylake.sources.feed_decoder import decode_feed_payloads
 from delaylake.sources.tables import read_parquet, read_silver
 from delaylake.streaming import jobs
-from delaylake.streaming.sources import stream_parquet_table
+from delaylake.sinks.lake import write_bronze
+from delaylake.streaming.sources import stream_bronze_text, stream_parquet_table
 from tests import bronze_reference as ref
+from tests.test_edge_feed import edge_feed
 
 
 def split_into(table_path, folder, name, parts):
@@ -146,3 +148,14 @@ def test_windowed_stream_drops_rows_behind_the_watermark(spark):
     assert first in starts
     (w,) = [g for g in got if g[0].replace(tzinfo=None) == first]
     assert w[1:] == (15.0, 2)  # the late row of 1000 s is not counted
+
+
+def test_silver_stream_over_a_bronze_folder(spark):
+    bronze = fresh_location(spark, "t-bronze-folder")
+    write_bronze(spark, build_envelopes(edge_feed(spark)), bronze)
+    out, ck = fresh_location(spark, "t-silver-folder"), fresh_location(spark, "t-silver-folder-ck")
+    lines = stream_bronze_text(spark, bronze, feed_type="trip_updates")
+    jobs.start_silver_stream(lines, out, ck, available_now=True).awaitTermination()
+    silver = read_silver(spark, out)
+    assert silver.count() == 10
+    assert {r.partition_date for r in silver.select("partition_date").distinct().collect()} == {dt.date(2026, 6, 18)}

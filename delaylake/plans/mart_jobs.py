@@ -78,8 +78,8 @@ def feed_to_mart(spark: SparkSession, payloads: DataFrame, lake_root: str, table
 
     lines = read_bronze_text(spark, f"{lake}/bronze").where(F.col("feed_type") == "trip_updates")
     parsed = parse_envelopes(lines.select("path", "value"))
-    dates = [r[0] for r in lines.select("partition_date").distinct().collect()]
-    counts["silver"] = write_silver_dates(spark, silver_by_path_date(parsed), f"{lake}/silver", dates)
+    # The run's silver root is new, so no date needs clearing and none are listed first.
+    counts["silver"] = write_silver_dates(spark, silver_by_path_date(parsed), f"{lake}/silver")
 
     silver = read_silver(spark, f"{lake}/silver")
     counts["mart"] = publish_gold(spark, silver, f"{lake}/gold", f"{lake}/mart", table)

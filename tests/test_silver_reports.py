@@ -3,8 +3,10 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from delaylake.operators import distribution, latest, metrics, quality, rankings
+from delaylake.plans import lake_jobs
 from delaylake.plans import silver_reports as sr
 from tests.oracle import assert_same_rows, duck
 
@@ -77,3 +79,13 @@ def test_route_delay_percentiles_within_rank_error(spark, request, scale):
             target = math.ceil(q * n)
             positions = [i + 1 for i, x in enumerate(values) if x == v]
             assert positions and min(abs(p - target) for p in positions) <= 0.01 * n, (route, q)
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_gold_jobs_match_reference_sql_apart_from_run_time(spark, request, scale):
+    root = request.getfixturevalue(scale)
+    gold = lake_jobs.route_metrics_run(spark, root)
+    assert gold.select(F.count_distinct("calculated_at")).first()[0] == 1
+    assert_same_rows(gold, root, metrics.ROUTE_METRICS_SQL)
+    ranged = lake_jobs.route_metrics_date_range_run(spark, root, "2026-03-02", "2026-03-08")
+    assert_same_rows(ranged, root, metrics.route_metrics_date_range_sql("2026-03-02", "2026-03-08"))

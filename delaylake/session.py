@@ -2,8 +2,9 @@
 
 Jobs that need scratch space (checkpoints of iterative plans, stream checkpoints,
 run outputs) take it from the cluster's shared checkpoint folder
-(``spark.checkpoint.dir``).  Only when the session names none, as in a local run,
-a fresh folder is created and registered as the checkpoint folder.
+(``spark.checkpoint.dir``).  Only a local-mode session that names none gets a
+fresh local folder; on a cluster a machine-local folder would not be shared by
+the executors, so a missing setting is an error there.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
     local = tempfile.mkdtemp(prefix="delaylake-checkpoints-")
     sc.setCheckpointDir(local)
     return local

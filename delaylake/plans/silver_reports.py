@@ -11,10 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from delaylake.operators import distribution, latest, metrics, quality, rankings
 from delaylake.sources.tables import stop_delays
 
-# Inclusive date range used when none is given: the first week of the capture.
-DEFAULT_RANGE = ("2026-03-02", "2026-03-08")
-
-
 def agency_route_metrics(spark: SparkSession, root: str) -> DataFrame:
     return metrics.agency_route_metrics(stop_delays(spark, root))
 

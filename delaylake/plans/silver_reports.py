@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from delaylake.operators import distribution, latest, metrics, quality, rankings
 from delaylake.sources.tables import stop_delays
 
+
 def agency_route_metrics(spark: SparkSession, root: str) -> DataFrame:
     return metrics.agency_route_metrics(stop_delays(spark, root))
 

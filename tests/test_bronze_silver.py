@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from delaylake.operators import bronze_audit
-from delaylake.plans import lake_jobs
+from delaylake.plans import feed_reports, lake_jobs
 from delaylake.session import fresh_location
 from delaylake.sinks.lake import write_silver_dates
 from delaylake.sources.tables import read_silver
@@ -168,3 +168,21 @@ def test_static_overwrite_replaces_the_whole_table(spark, sf001):
     write_silver_dates(spark, rows, root, mode="static")
     dates = {r.partition_date for r in read_silver(spark, root).select("partition_date").distinct().collect()}
     assert dates == {dt.date(2026, 3, 9)}
+
+
+def test_layer_counts_bronze_rows_match_reference(spark, root):
+    want = Counter()
+    items = Counter()
+    for path, value in lines_of(root):
+        obj = ref.load_object(value)
+        if obj is None:
+            continue
+        env, _ = ref.read_envelope(obj)
+        day = ref.path_parts(path)[2]
+        key = (env["agency"], dt.date.fromisoformat(day) if day else None)
+        want[key] += 1
+        ents = obj.get("entities")
+        items[key] += len(ents) if isinstance(ents, list) else 0
+    got = {(r.agency, r.day): (r.polls, r.items)
+           for r in feed_reports.layer_counts(spark, root).where(F.col("layer") == "bronze").collect()}
+    assert got == {k: (want[k], items[k]) for k in want}

@@ -2,6 +2,7 @@
 
 import os
 import struct
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -127,3 +128,39 @@ def test_unknown_feed_type_is_an_error(spark, sf001):
     with pytest.raises(ValueError):
         feed_scan(payloads, "bus_positions")
     assert feed_scan(payloads, "service_alerts").where(~F.col("path").contains("/service_alerts/")).count() == 0
+
+
+def test_flat_views_match_a_python_flattening(spark, sf001):
+    stored = pq.read_table(os.path.join(sf001, "feed_payloads.parquet")).to_pylist()
+    want_vehicles, want_alerts = Counter(), Counter()
+    for row in stored:
+        error, _, entities = decode_payload(row["content"])
+        if error is not None:
+            continue
+        for e in entities:
+            if "/vehicle_positions/" in row["path"] and e["vehicle"] is not None:
+                v = e["vehicle"]
+                trip, pos, veh = v["trip"] or {}, v["position"] or {}, v["vehicle"] or {}
+                want_vehicles[(row["path"], e["id"], trip.get("trip_id"), trip.get("route_id"),
+                               trip.get("direction_id"), pos.get("latitude"), pos.get("longitude"),
+                               v["timestamp"], v["stop_id"], veh.get("id"), veh.get("label"))] += 1
+            if "/service_alerts/" in row["path"] and e["alert"] is not None:
+                a = e["alert"]
+                informed = tuple((s["agency_id"], s["route_id"], (s["trip"] or {}).get("trip_id"), s["stop_id"])
+                                 for s in a["informed_entity"])
+                periods = tuple((p["start"], p["end"]) for p in a["active_period"])
+                header = a["header_text"] and tuple((t["text"], t["language"]) for t in a["header_text"]["translation"])
+                want_alerts[(row["path"], e["id"], periods, informed, a["cause"], a["effect"], header)] += 1
+    got_vehicles = Counter(
+        (r.path, r.entity_id, r.trip_id, r.route_id, r.direction_id, r.latitude, r.longitude, r.vehicle_timestamp,
+         r.stop_id, r.vehicle_id, r.vehicle_label)
+        for r in fr.decode_vehicle_positions(spark, sf001).collect()
+    )
+    assert got_vehicles == want_vehicles
+    got_alerts = Counter(
+        (r.path, r.entity_id, tuple((p.start, p.end) for p in r.active_period),
+         tuple(tuple(s) for s in r.informed_entity), r.cause, r.effect,
+         r.header_text and tuple((t.text, t.language) for t in r.header_text))
+        for r in fr.decode_service_alerts(spark, sf001).collect()
+    )
+    assert got_alerts == want_alerts

@@ -1,5 +1,6 @@
 """Protobuf decoding checked against wire bytes written by hand, and against the stored payloads."""
 
+import datetime as dt
 import os
 import struct
 from collections import Counter
@@ -164,3 +165,23 @@ def test_flat_views_match_a_python_flattening(spark, sf001):
         for r in fr.decode_service_alerts(spark, sf001).collect()
     )
     assert got_alerts == want_alerts
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_decode_error_report_per_group(spark, request, scale):
+    root = request.getfixturevalue(scale)
+    want = {}
+    for row in pq.read_table(os.path.join(root, "feed_payloads.parquet")).to_pylist():
+        _, agency, feed_type, day, _ = row["path"].split("/", 4)
+        key = (agency, feed_type, dt.date.fromisoformat(day))
+        files, empty, failed, decoded, size = want.get(key, (0, 0, 0, 0, 0))
+        if row["length"] == 0:
+            empty += 1
+        elif decode_payload(row["content"])[0] is not None:
+            failed += 1
+        else:
+            decoded += 1
+        want[key] = (files + 1, empty, failed, decoded, size + row["length"])
+    got = {(r.agency, r.feed_type, r.day): (r.files, r.empty, r.failed, r.decoded, r.bytes)
+           for r in fr.decode_error_report(spark, root).collect()}
+    assert got == want

@@ -9,6 +9,7 @@ from delaylake.functions.joins import broadcast_if_small
 from delaylake.operators.envelopes import build_envelopes
 from delaylake.operators.metrics import route_metrics, route_metrics_date_range
 from delaylake.operators.silver import silver_for_date
+from delaylake.plans import feed_reports
 from delaylake.session import fresh_location
 from delaylake.sources.bronze import parse_envelopes
 from delaylake.sources.tables import decoded_feeds, read_silver, stop_delays
@@ -61,3 +62,9 @@ def test_broadcast_only_within_bound(spark):
         assert joined.count() == 5000
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_alert_coverage_probes_a_broadcast_of_merged_windows(spark, sf001):
+    p = plan(feed_reports.alert_delay_impact(spark, sf001))
+    assert "BroadcastHashJoin" in p and "LeftOuter" in p
+    assert "ReadSchema: struct<agency:string,route_id:string,arrival_delay:int,timestamp:bigint>" in p

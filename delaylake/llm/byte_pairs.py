@@ -10,15 +10,15 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 import regex
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
 BATCH_BYTES = 8 << 20
 END_OF_DOCUMENT = 2
 
@@ -27,6 +27,8 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # Scripts whose character classes are the same in every Unicode version.
 PLAIN = re.compile(r"[\n -~¡-ɏ]*")
 SPACE_RUN = re.compile(r" \s")
+# Marks that end a word and make a token run of their own.
+MARKS = ".,;:!?)"
 
 
 def default_tokenizer() -> str:
@@ -39,43 +41,54 @@ def _byte_letters() -> dict[int, int]:
     return {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in printable)}
 
 
-class _Words(dict):
-    """Ids of a space and a word, encoded at first sight; emptied when full to bound memory."""
+class TextEncoder(dict):
+    """Ids of every word with the space before it, encoded at first sight.
 
-    def __init__(self, encode: Callable[[str], bytes]) -> None:
-        self.encode = encode
+    The look-up table is emptied when it is full, which bounds its memory.
+    """
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode(" " + word)
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = ids
-        return ids
-
-
-class TextEncoder:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.letters = _byte_letters()
-        self.words = _Words(self._short)
+        self.space = chr(self.letters[0x20])
+        self.marks: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        bare = word.rstrip(MARKS)
+        if len(bare) < len(word) and bare.isalpha() and PLAIN.fullmatch(bare):
+            marks = word[len(bare) :]
+            if marks not in self.marks:
+                self.marks[marks] = self._short(marks)
+            ids = self[bare] + self.marks[marks]
+        elif word.isascii() and word.isalpha():
+            ids = array("I", [token.id for token in self.model.tokenize(self.space + word)]).tobytes()
+        else:
+            ids = self._short(" " + word)
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[word] = ids
+        return ids
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _short(self, text: str) -> bytes:
         if not PLAIN.fullmatch(text):
             return self._whole(text)
-        pieces = (p.encode().decode("latin-1").translate(self.letters) for p in SPLIT.findall(text))
-        return np.array([token.id for p in pieces for token in self.model.tokenize(p)], "<u4").tobytes()
+        pieces = [text] if text[1:].isalpha() and text[0] == " " else SPLIT.findall(text)
+        ids = array("I")
+        for piece in pieces:
+            ids.extend([token.id for token in self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))])
+        return ids.tobytes()
 
     def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
+        """Ids as unsigned 32-bit integers."""
         if SPACE_RUN.search(text) or any(token in text for token in self.special):
             return self._whole(text)
         first, *rest = text.split(" ")
-        return self._short(first) + b"".join(map(self.words.__getitem__, rest))
+        return self._short(first) + b"".join(map(self.__getitem__, rest))
 
 
 @lru_cache(maxsize=2)

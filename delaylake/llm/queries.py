@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylake.llm import conversations, decontamination, packing, piece_counts, secrets, token_files
+from delaylake.llm import conversations, decontamination, packing, piece_counts, secrets, similar_texts, token_files
 from delaylake.session import fresh_location
 
 SEQUENCE_TOKENS = 1024
@@ -75,3 +75,8 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write every document's token ids to seekable files, and list the documents as read back from them."""
     files = token_files.write_token_files(_table(spark, folder, "documents"), fresh_location(spark, "token-id-files"))
     return token_files.token_file_contents(files)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return similar_texts.similar_texts(_table(spark, folder, "documents"))

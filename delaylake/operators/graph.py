@@ -1,32 +1,17 @@
 """Connected groups of stops, linked by adjacency in any trip's stop list.
 
-Components are found with the alternating large-star / small-star rounds of
-Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, "Connected Components in
-MapReduce and Beyond" (SoCC 2014).  Each round is a windowed minimum per node
-over the edge list; the number of rounds grows with the logarithm of the
-component size, not with its diameter, so long routes converge quickly.  Every
-round is written to the session's shared checkpoint folder, which keeps the plan
-short and lets a lost executor recompute only the current round.  The
-rounds stop when the edge list is a forest of stars, each centred on its
-component's smallest node.
-
 Nodes are (agency, stop_id); the label of a component is its smallest stop_id by
 binary code points, and stops of different agencies never connect.
 """
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from delaylake.functions.components import connected_components
 from delaylake.functions.lineage import materialise
 
-log = logging.getLogger(__name__)
-
-MAX_ROUNDS = 100
-
 
 def stop_edges(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(nodes, edges): every non-NULL stop, and each adjacent pair of stops, in both directions.
@@ -54,60 +39,12 @@ def stop_edges(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of u to the smallest node of u's neighbourhood."""
-    around_u = Window.partitionBy("agency", "u")
-    with_min = edges.withColumn("m", F.least(F.min("v").over(around_u), F.col("u")))
-    return with_min.where(F.col("v") > F.col("u")).select("agency", F.col("v").alias("u"), F.col("m").alias("v"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Connect u and its smaller neighbours to the smallest of them.
-
-    Reads only edges pointing down (v < u), which is what large-star emits.
-    """
-    around_u = Window.partitionBy("agency", "u")
-    down = edges.where(F.col("v") < F.col("u")).withColumn("m", F.min("v").over(around_u))
-    to_min = down.where(F.col("v") != F.col("m")).select("agency", F.col("v").alias("u"), F.col("m").alias("v"))
-    self_to_min = down.select("agency", "u", F.col("m").alias("v"))
-    return to_min.unionByName(self_to_min)
-
-
-def _symmetric(edges: DataFrame) -> DataFrame:
-    return edges.unionByName(edges.select("agency", F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-
-
-def is_star_forest(edges: DataFrame) -> bool:
-    """True when every component is a star around its smallest node.
-
-    That holds exactly when no node has two smaller neighbours, or a smaller and a
-    larger one; one aggregation over the edge list decides it.
-    """
-    degrees = edges.groupBy("agency", "u").agg(
-        F.count_if(F.col("v") < F.col("u")).alias("smaller"), F.count_if(F.col("v") > F.col("u")).alias("larger")
-    )
-    offending = degrees.where((F.col("smaller") > 1) | ((F.col("smaller") == 1) & (F.col("larger") > 0)))
-    return offending.limit(1).count() == 0
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(agency, stop_id, component) for every node."""
-    current = edges
-    for round_no in range(max_rounds):
-        if is_star_forest(current):
-            log.info("components: stars after %d rounds", round_no)
-            break
-        # Large-star emits only edges from a node down to a smaller one, which is all
-        # that small-star reads; one symmetric copy per round feeds the next round.
-        current = materialise(_symmetric(_small_star(_large_star(current))), "stop-graph-round")
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    labels = current.where(F.col("v") < F.col("u")).groupBy("agency", "u").agg(F.min("v").alias("component"))
-    return nodes.join(
-        labels.withColumnRenamed("u", "stop_id"), ["agency", "stop_id"], "left"
-    ).select("agency", "stop_id", F.coalesce("component", "stop_id").alias("component"))
-
-
 def stop_graph_components(decoded: DataFrame) -> DataFrame:
+    """(agency, stop_id, component) for every stop; a stop without neighbours is its own component."""
     nodes, edges = stop_edges(decoded)
-    return connected_components(nodes, edges)
+    labels = connected_components(
+        edges.select(F.struct("agency", F.col("u").alias("stop_id")).alias("u"), F.struct("agency", F.col("v").alias("stop_id")).alias("v"))
+    ).select("node.agency", "node.stop_id", F.col("component.stop_id").alias("component"))
+    return nodes.join(labels, ["agency", "stop_id"], "left").select(
+        "agency", "stop_id", F.coalesce("component", "stop_id").alias("component")
+    )

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylake.llm import conversations, decontamination, packing, piece_counts, secrets, similar_texts, token_files
+from delaylake.llm import (
+    conversations,
+    decontamination,
+    packing,
+    perplexity,
+    piece_counts,
+    secrets,
+    similar_texts,
+    similar_vectors,
+    surrogates,
+    token_files,
+)
 from delaylake.session import fresh_location
 
 SEQUENCE_TOKENS = 1024
@@ -17,6 +28,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def trusted_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of documents labelled as good and not toxic."""
+    return _table(spark, folder, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
+
+
 def _spelled(spans: Column) -> Column:
     """``kind:start:end`` of each span, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
@@ -80,3 +96,22 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return similar_texts.similar_texts(_table(spark, folder, "documents"))
+
+
+def private_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text with surrogates in place of personal data.
+
+    The key comes from the session setting ``spark.delaylake.surrogateKey``.
+    """
+    key = spark.conf.get("spark.delaylake.surrogateKey", "change-me")
+    return surrogates.replace_personal_data(_table(spark, folder, "documents"), key)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of the trusted ones, and whether it stays."""
+    return perplexity.judge_quality(_table(spark, folder, "documents"), trusted_texts(spark, folder))
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate links and groups of every embedding."""
+    return similar_vectors.similar_vectors(_table(spark, folder, "embeddings"))

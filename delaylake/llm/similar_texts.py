@@ -8,8 +8,9 @@ signature that they share.  Shingles found in very many texts carry no signature
 boilerplate would bring unlike texts together; a set that has too few others left also
 gets its rarest shingles as signatures, one by one, enough of them by the prefix rule.
 
-Sets that share signatures are compared exactly.  Only links between different sets are
-looked for, and only as many as the components need.
+Similar sets share not one signature but at least a number that their sizes tell, which
+rules out most other pairs.  The remaining pairs form small clusters, and the sets of each
+cluster are compared exactly, in blocks.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ PARTITION_ELEMENTS = 2.0
 #: Above so many different sets, a signature's sets are compared in blocks, not listed in pairs.
 PAIRED_SETS = 40
 BLOCK_SETS = 1000
+#: Size of the bitmap that marks the sets to be compared: 2 MB.
+SLOT_BITS = 24
 
 
 def _distinct(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,15 +83,18 @@ def common_shingles(docs: DataFrame, n_docs: int) -> np.ndarray:
     return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
-def _signatures(elements: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """Signatures of one set, such that any two different sets that are similar enough share one."""
+def _signatures(elements: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of one set, such that any two different sets that are similar enough share one.
+
+    The second array says with how many others each signature comes, zero for single shingles.
+    """
     size = len(elements)
     if size < 100 / (100 - SIMILARITY) - 1:
-        return elements[:0]  # so small a set is similar to itself alone
+        return elements[:0], np.zeros(0, np.int32)  # so small a set is similar to itself alone
     # Bands double in size. A set similar to a smaller one may find it in the band below.
     band = int(size).bit_length()
     rare = elements[common[np.minimum(np.searchsorted(common, elements), len(common) - 1)] != elements] if len(common) else elements
-    found, enough = [], True
+    found, together, enough = [], [], True
     for number in (band, band - 1):
         if number < band and size * SIMILARITY > 100 * (2**number - 1):
             continue
@@ -99,6 +105,7 @@ def _signatures(elements: np.ndarray, common: np.ndarray) -> np.ndarray:
         starts = np.flatnonzero(np.r_[True, place[1:] != place[:-1]][: len(place)])
         if len(starts):
             found.append(mix(np.add.reduceat(mix(rare[order]), starts) + place[starts] * np.uint64(64) + np.uint64(number)))
+            together.append(len(starts))
         # In how many elements a similar set can differ: one in the same band may hold this
         # one and a third more, one in the band below is smaller.
         most = size / SIMILARITY if number == band else 2 * size / (100 + SIMILARITY)
@@ -107,11 +114,12 @@ def _signatures(elements: np.ndarray, common: np.ndarray) -> np.ndarray:
         prefix = size - -(-size * SIMILARITY // 100) + 1
         is_common = np.isin(elements, common, assume_unique=True)
         found.append(mix(elements[np.lexsort((mix(elements), is_common))[:prefix]]))
-    return np.concatenate(found)
+        together.append(0)
+    return np.concatenate([elements[:0], *found]), np.repeat(np.array(together, np.int32), [len(f) for f in found])
 
 
 def signatures(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """``signature, set_id, size`` of every different set, once for each task that meets it."""
+    """``signature, set_id, size, together`` of every different set, once for each task that meets it."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,17 +135,19 @@ def signatures(docs: DataFrame, common: np.ndarray) -> DataFrame:
                     names.append(name)
                     sizes.append(b - a)
             if found:
-                times = [len(f) for f in found]
-                columns = [np.concatenate(found).view(np.int64), np.repeat(names, times), np.repeat(sizes, times).astype(np.int32)]
-                yield pa.record_batch([pa.array(c) for c in columns], ["signature", "set_id", "size"])
+                signed, together = (np.concatenate(column) for column in zip(*found))
+                times = [len(f) for f, _ in found]
+                columns = [signed.view(np.int64), np.repeat(names, times), np.repeat(sizes, times).astype(np.int32), together]
+                yield pa.record_batch([pa.array(c) for c in columns], ["signature", "set_id", "size", "together"])
 
-    return docs.select("text").mapInArrow(sign, "signature long, set_id long, size int")
+    return docs.select("text").mapInArrow(sign, "signature long, set_id long, size int, together int")
 
 
 def candidates(signed: DataFrame) -> DataFrame:
-    """Pairs of sets that may be similar, and stars around the sets of crowded signatures.
+    """Pairs ``a, b`` of sets to be compared, and stars around the sets of crowded signatures.
 
-    Returns ``a``, ``b`` and ``crowded``.  Pairs whose sizes rule out similarity are left out.
+    A pair stays only if its sizes allow similarity and it shares as many signatures as two
+    similar sets must: all that come together, but for one for each element that differs.
     """
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,29 +155,34 @@ def candidates(signed: DataFrame) -> DataFrame:
         if not received:
             return
         table = pa.Table.from_batches(received)
-        signature, name, size = (table[c].to_numpy() for c in ("signature", "set_id", "size"))
-        order = np.lexsort((name, signature))
-        signature, name, size = signature[order], name[order], size[order]
+        columns = [table[c].to_numpy() for c in ("signature", "set_id", "size", "together")]
+        order = np.lexsort(columns[1::-1])
+        signature, name, size, together = (c[order] for c in columns)
         new = np.r_[True, (signature[1:] != signature[:-1]) | (name[1:] != name[:-1])]
-        signature, name, size = signature[new], name[new], size[new]
+        signature, name, size, together = (c[new] for c in (signature, name, size, together))
         starts = np.flatnonzero(np.r_[True, signature[1:] != signature[:-1]])
         members = np.diff(np.r_[starts, len(signature)])
         first, crowded = np.repeat(starts, members), np.repeat(members, members) > PAIRED_SETS
         later = np.flatnonzero(np.arange(len(signature)) > first)
         stars, later = later[crowded[later]], later[~crowded[later]]
-        pairs = [(name[first[stars]], name[stars], np.ones(len(stars), bool))]
+        pairs = [(name[first[stars]], name[stars], np.zeros(len(stars), np.int64))]
         step = 1
         while len(later):
             earlier = later - step
             near = 100 * np.minimum(size[later], size[earlier]) >= SIMILARITY * np.maximum(size[later], size[earlier])
-            pairs.append((name[earlier[near]], name[later[near]], np.zeros(near.sum(), bool)))
+            a, b = earlier[near], later[near]
+            differ = (size[a].astype(np.int64) + size[b]) * (100 - SIMILARITY) // (100 + SIMILARITY)
+            pairs.append((name[a], name[b], np.maximum(together[a], together[b]) - differ))
             step += 1
             later = later[later - step >= first[later]]
-        a, b, c = (np.concatenate(column) for column in zip(*pairs))
-        _, unique = np.unique(np.stack([a, b, c.astype(np.int64)]), axis=1, return_index=True)
-        yield pa.record_batch([pa.array(a[unique]), pa.array(b[unique]), pa.array(c[unique])], ["a", "b", "crowded"])
+        found = pa.table([pa.array(np.concatenate(column)) for column in zip(*pairs)], ["a", "b", "least"])
+        # A star, with nothing to reach, counts as sharing enough.
+        counted = found.group_by(["a", "b"]).aggregate([("least", "min"), ("least", "max"), ("least", "count")])
+        yield from counted.rename_columns(["a", "b", "low", "high", "shared"]).to_batches()
 
-    return signed.repartition("signature").mapInArrow(pair, "a long, b long, crowded boolean").distinct()
+    counted = signed.repartition("signature").mapInArrow(pair, "a long, b long, low long, high long, shared long")
+    total = counted.groupBy("a", "b").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("shared").alias("shared"))
+    return total.where("low <= 0 OR shared >= high").select("a", "b")
 
 
 def _are_similar(shared: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -178,27 +193,10 @@ def _elements(packed: pa.Scalar) -> np.ndarray:
     return np.frombuffer(packed.as_py(), np.uint64)
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs ``a, b`` whose sets (``set_id, elements``) are similar enough."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch["a_elements"], batch["b_elements"]):
-                a, b = _elements(a), _elements(b)
-                shared = len(a) + len(b) - len(np.unique(np.concatenate([a, b])))
-                keep.append(bool(_are_similar(shared, len(a), len(b))))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    both = pairs.select("a", "b").join(sets.select(F.col("set_id").alias("a"), F.col("elements").alias("a_elements")), "a")
-    both = both.join(sets.select(F.col("set_id").alias("b"), F.col("elements").alias("b_elements")), "b")
-    return both.select("a", "b", "a_elements", "b_elements").mapInArrow(compare, "a long, b long")
+def cluster_links(clusters: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links that connect the similar sets of each cluster (``node, component``), compared block by block.
 
-
-def crowd_links(crowds: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links that connect the similar sets of each crowd (``node, component``), compared block by block.
-
-    Every two blocks of a crowd meet in one task, which compares their sets and returns at
+    Every two blocks of a cluster meet in one task, which compares their sets and returns at
     most one link for each.
     """
 
@@ -219,11 +217,11 @@ def crowd_links(crowds: DataFrame, sets: DataFrame) -> DataFrame:
                 label[np.isin(label, joined)] = joined[0]
         return pa.table({"u": names[label], "v": names})
 
-    members = crowds.join(sets, crowds.node == sets.set_id).select("component", "set_id", "elements")
-    crowd_blocks = crowds.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
+    members = clusters.join(sets, clusters.node == sets.set_id).select("component", "set_id", "elements")
+    cluster_blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
     own: Column = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
     dealt = (
-        members.join(crowd_blocks, "component")
+        members.join(cluster_blocks, "component")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "set_id", "elements")
@@ -231,6 +229,34 @@ def crowd_links(crowds: DataFrame, sets: DataFrame) -> DataFrame:
     return dealt.groupBy("component", "low", "high").applyInArrow(compare, "u long, v long").where("u != v")
 
 
+def elements_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``set_id`` and packed ``elements`` of the sets whose ids are ``wanted``, and of few others.
+
+    The tasks know the wanted sets by a bitmap of fixed size, so no text is shuffled.
+    """
+    slot = F.pmod("node", F.lit(1 << SLOT_BITS)) + 1  # buckets of a bitmap count from 1
+    marked = wanted.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    bitmap = np.zeros(1 << SLOT_BITS, bool)
+    for bucket, bits in marked.toLocalIterator():
+        part = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")
+        bitmap[(bucket - 1) * len(part) : bucket * len(part)] = part
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(bitmap))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks, seen = np.unpackbits(shared.value).astype(bool), set()
+        for batch in small_batches(batches):
+            elements, bounds = _distinct(*hashed_words(batch["text"], NOT_BLANK))
+            chosen = {}
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                name = _set_id(elements[a:b]) if b > a else None
+                if name is not None and marks[name % len(marks)] and name not in seen:
+                    seen.add(name)
+                    chosen[name] = elements[a:b].tobytes()
+            yield pa.record_batch({"set_id": pa.array(chosen.keys(), pa.int64()), "elements": pa.array(chosen.values(), pa.binary())})
+
+    return docs.select("text").mapInArrow(pack, "set_id long, elements binary").dropDuplicates(["set_id"])
+
+
 def similar_texts(docs: DataFrame) -> DataFrame:
     """Every text of ``doc_id, text`` with the group of similar texts that it belongs to.
 
@@ -243,36 +269,10 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     """
     described = materialise(shingle_sets(docs), "shingle-sets")
     signed = signatures(docs, common_shingles(docs, described.count()))
-    found = materialise(candidates(signed), "similar-candidates")
-    # One text for each set that has a candidate gives the elements to compare.
-    wanted = found.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    chosen = described.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi").select("text")
-    sets = materialise(elements_of(texts), "similar-sets")
-    crowds = connected_components(found.where("crowded").select(F.col("a").alias("u"), F.col("b").alias("v")))
-    links = crowd_links(crowds, sets)
-    # First each set with one partner; then only the pairs that these links leave apart.
-    pairs = found.where("NOT crowded").select("a", "b")
-    first = similar_pairs(pairs.groupBy("b").agg(F.min("a").alias("a")), sets).select(F.col("a").alias("u"), F.col("b").alias("v"))
-    links = materialise(links.unionByName(first), "similar-links")
-    groups = materialise(connected_components(links), "similar-groups")
-    a_group = groups.select(F.col("node").alias("a"), F.col("component").alias("a_group"))
-    b_group = groups.select(F.col("node").alias("b"), F.col("component").alias("b_group"))
-    apart = pairs.join(a_group, "a", "left").join(b_group, "b", "left").where("a_group IS NULL OR b_group IS NULL OR a_group != b_group")
-    rest = similar_pairs(apart, sets).select(F.col("a").alias("u"), F.col("b").alias("v"))
-    groups = connected_components(links.unionByName(rest)).select(F.col("node").alias("set_id"), "component")
+    pairs = candidates(signed).select(F.col("a").alias("u"), F.col("b").alias("v"))
+    clusters = materialise(connected_components(pairs), "similar-clusters")
+    sets = materialise(elements_of(docs, clusters.select("node")), "similar-sets")
+    groups = connected_components(cluster_links(clusters, sets)).select(F.col("node").alias("set_id"), "component")
     grouped = described.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(smallest, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-
-
-def elements_of(texts: DataFrame) -> DataFrame:
-    """``set_id`` and packed ``elements`` of every different set among the texts."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            elements, bounds = _distinct(*hashed_words(batch["text"], NOT_BLANK))
-            parts = [elements[a:b] for a, b in zip(bounds[:-1], bounds[1:]) if b > a]
-            yield pa.record_batch([pa.array(list(map(_set_id, parts)), pa.int64()), pa.array([p.tobytes() for p in parts], pa.binary())], ["set_id", "elements"])
-
-    return texts.mapInArrow(pack, "set_id long, elements binary").dropDuplicates(["set_id"])

@@ -21,7 +21,7 @@ from delaylake.session import fresh_location
 
 SEQUENCE_TOKENS = 1024
 #: Who owns a document, and in which repository: a source keeps one repository for each language.
-OWNER, REPOSITORY = F.col("source"), F.concat_ws("/", "source", "lang")
+OWNER, REPOSITORY = "source", "concat_ws('/', source, lang)"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -75,21 +75,22 @@ def _found(text: Column, kind: SecretKind, number: int) -> Column:
     return F.when(text.rlike(kind.pattern), F.filter(spans, lambda s: s.hash.isNotNull()))
 
 
-def secret_spans(docs: DataFrame, owner: Column, repository: Column, shared_owners: int = SHARED_OWNERS) -> DataFrame:
+def secret_spans(docs: DataFrame, owner: str, repository: str, shared_owners: int = SHARED_OWNERS) -> DataFrame:
     """Credentials of every text in ``docs`` (``doc_id, text``), with the ownership of each.
 
     Returns ``doc_id`` and ``secrets``: an array in text order of ``start``, ``end`` (code
     points, end exclusive), ``kind`` (name), ``hash``, ``n_owners``, ``n_repositories`` and
     ``live``.  A credential is live-looking when fewer than ``shared_owners`` owners have
-    it; a null owner or repository counts as one of its own.  Kinds marked ``only_live``
+    it; a null owner or repository counts as one of its own.  ``owner`` and ``repository`` are
+    SQL expressions over the columns of ``docs``.  Kinds marked ``only_live``
     are left out elsewhere.  Null texts have no secrets, repeated rows are reported each,
     and an empty table stays empty.
     """
     spans = F.array_sort(F.flatten(F.array_compact(F.array(*[_found(F.col("text"), k, i) for i, k in enumerate(KINDS)]))))
     texts = docs.select(
         "doc_id",
-        owner.cast("string").alias("owner"),
-        repository.cast("string").alias("repository"),
+        F.expr(owner).cast("string").alias("owner"),
+        F.expr(repository).cast("string").alias("repository"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
     # Written once: the row numbers stay the same however often tasks run again.
@@ -111,7 +112,7 @@ def secret_spans(docs: DataFrame, owner: Column, repository: Column, shared_owne
     return found.select("row", "doc_id").join(judged, "row", "left").select("doc_id", F.coalesce(named, F.array()).alias("secrets"))
 
 
-def mask_secrets(docs: DataFrame, owner: Column, repository: Column, mask: str = "<secret>", shared_owners: int = SHARED_OWNERS) -> DataFrame:
+def mask_secrets(docs: DataFrame, owner: str, repository: str, mask: str = "<secret>", shared_owners: int = SHARED_OWNERS) -> DataFrame:
     """``docs`` with every live-looking credential in ``text`` replaced by ``mask``.
 
     Widely copied examples stay.  ``n_chars`` follows the text if there is such a column.

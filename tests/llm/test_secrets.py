@@ -4,7 +4,6 @@ import hashlib
 import random
 import re
 
-from pyspark.sql import functions as F
 
 from delaylake.llm.secrets import mask_secrets, secret_spans
 
@@ -33,7 +32,7 @@ def made_up_texts():
 def test_spans_equal_a_plain_search(spark):
     texts = made_up_texts()
     rows = [(i, t, None if i % 7 == 0 else "en", f"s{i}", "clash", i) for i, t in enumerate(texts)]
-    found = secret_spans(spark.createDataFrame(rows + rows[:3], SCHEMA), F.col("source"), F.col("lang")).collect()
+    found = secret_spans(spark.createDataFrame(rows + rows[:3], SCHEMA), "source", "lang").collect()
     assert len(found) == len(rows) + 3
     for row in found:
         spans = [(s.kind, s.start, s.end) for s in row.secrets if s.kind != "random"]
@@ -45,10 +44,10 @@ def test_copied_examples_are_told_from_live_credentials(spark):
     rows = [(i, f"see {example}", "en", f"s{i}", None, None) for i in range(3)]
     rows += [(10 + i, f"my {live}", "en", "s1", None, None) for i in range(3)]
     docs = spark.createDataFrame(rows, SCHEMA)
-    found = {r.doc_id: r.secrets for r in secret_spans(docs, F.col("source"), F.col("lang")).collect()}
+    found = {r.doc_id: r.secrets for r in secret_spans(docs, "source", "lang").collect()}
     assert found[0] == []
     assert [(s.kind, s.n_owners, s.live) for s in found[10]] == [("random", 1, True)]
-    masked = {r.doc_id: r.text for r in mask_secrets(docs, F.col("source"), F.col("lang")).collect()}
+    masked = {r.doc_id: r.text for r in mask_secrets(docs, "source", "lang").collect()}
     assert masked[0] == f"see {example}"
     assert masked[11] == "my <secret>"
 
@@ -56,7 +55,7 @@ def test_copied_examples_are_told_from_live_credentials(spark):
 def test_masking_keeps_columns_and_rows(spark):
     text = "a password = 'abcdefabcdef12' and 0123456789abcdef end"  # made up
     docs = spark.createDataFrame([(1, text, "en", "s", "h", 5), (2, None, None, None, None, None), (None, "x", "en", "s", None, 1)], SCHEMA)
-    masked = mask_secrets(docs, F.col("source"), F.col("lang"))
+    masked = mask_secrets(docs, "source", "lang")
     assert masked.columns == docs.columns
     rows = {r.doc_id: r for r in masked.collect()}
     assert rows[1].text == "a password = '<secret>' and <secret> end"
@@ -65,12 +64,12 @@ def test_masking_keeps_columns_and_rows(spark):
 
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
-    assert secret_spans(docs, F.col("source"), F.col("lang")).count() == 0
-    assert mask_secrets(docs, F.col("source"), F.col("lang")).count() == 0
+    assert secret_spans(docs, "source", "lang").count() == 0
+    assert mask_secrets(docs, "source", "lang").count() == 0
 
 
 def test_hashes_identify_the_secret_not_its_setting(spark):
     value = "abcdef0123456789ab"  # made up
     docs = spark.createDataFrame([(1, f"token={value} {value}", "en", "s", None, None)], SCHEMA)
-    secrets = secret_spans(docs, F.col("source"), F.col("lang")).first().secrets
+    secrets = secret_spans(docs, "source", "lang").first().secrets
     assert {s.hash for s in secrets} == {hashlib.sha256(value.encode()).hexdigest()}

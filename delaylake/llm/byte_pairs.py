@@ -18,7 +18,7 @@ import pyarrow as pa
 import regex
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 BATCH_BYTES = 8 << 20
 END_OF_DOCUMENT = 2
 

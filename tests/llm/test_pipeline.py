@@ -13,7 +13,7 @@ def test_every_stage_does_its_part(spark, tmp_path):
         return " ".join(rng.choices(words, k=size))
 
     passage = clean(15)
-    texts = [clean() + f" token={rng.getrandbits(32):08x}" * (i % 2) for i in range(120)]
+    texts = [clean() + f" token={rng.getrandbits(80):020x}" * (i % 2) for i in range(120)]
     texts += [texts[0], texts[1] + " again", clean() + " " + passage + " " + clean(), "#%$ QXZ! " * 40]
     secret = "0123456789abcdef0123"  # made up
     texts.append(clean() + f" token={secret}")

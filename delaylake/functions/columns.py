@@ -24,7 +24,10 @@ def col_(c: str | Column) -> Column:
 
 def utc_wall_clock(ts: str | Column) -> Column:
     """The UTC wall-clock reading of an instant, as TIMESTAMP_NTZ."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), col_(ts).cast("timestamp_ntz"))
+    # From the instant itself: local wall clocks read the same hour twice when they go back.
+    seconds = F.unix_micros(col_(ts)).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")
+    since = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds.cast("decimal(18,6)"))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since
 
 
 def utc_date(ts: str | Column) -> Column:
@@ -32,9 +35,9 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(col_(ts)) / F.lit(86_400_000_000)).cast("int"))
 
 
-def utc_date_of_epoch(seconds: str | Column) -> Column:
-    """UTC calendar date of POSIX seconds."""
-    return F.date_from_unix_date(F.floor(col_(seconds) / F.lit(SECONDS_PER_DAY)).cast("int"))
+def epoch_day(seconds: str | Column) -> Column:
+    """UTC day number of POSIX seconds; any number of seconds has one, in range of dates or not."""
+    return F.floor(col_(seconds) / F.lit(SECONDS_PER_DAY)).cast("bigint")
 
 
 def utc_hour_of_epoch(seconds: str | Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylake.functions.columns import entity_fields, utc_date
-from delaylake.functions.joins import broadcast_if_small
+from delaylake.functions.lineage import materialise
 
 ALWAYS_START = -(2**63)
 OPEN_END = 2**63 - 1
@@ -115,7 +115,7 @@ def alert_delay_impact(silver: DataFrame, decoded: DataFrame) -> DataFrame:
         F.col("agency").alias("w_agency"), F.col("route_id").alias("w_route"), "start", "end"
     )
     covered = rows.join(
-        broadcast_if_small(windows),
+        materialise(windows),
         (F.col("agency") == F.col("w_agency")) & (F.col("route_id") == F.col("w_route"))
         & (F.col("start") <= F.col("timestamp")) & (F.col("timestamp") < F.col("end")),
         "left",

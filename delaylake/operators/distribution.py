@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaylake.functions.joins import broadcast_if_small
+from delaylake.functions.lineage import materialise
 
 
 def route_delay_quantiles_exact(silver: DataFrame) -> DataFrame:
@@ -86,10 +86,10 @@ def approx_heavy_stops(silver: DataFrame, share: float = 0.01, slack: float = 0.
     pairs = silver.select(F.struct("agency", "stop_id").alias("pair"))
     support = share - slack
     candidates = pairs.stat.freqItems(["pair"], support).select(F.explode("pair_freqItems").alias("pair"))
-    # At most about 1/support candidates: the broadcast size is bounded by the support.
-    keyed = broadcast_if_small(candidates.select(
+    # At most about 1/support candidates: the written side stays small.
+    keyed = materialise(candidates.select(
         F.col("pair.agency").alias("c_agency"), F.col("pair.stop_id").alias("c_stop")
-    ), max_rows=int(4 / support) + 10)
+    ))
     rows = silver.select("agency", "stop_id")
     total = rows.select(F.count(F.lit(1))).scalar()
     hits = rows.join(

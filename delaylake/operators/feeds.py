@@ -24,7 +24,7 @@ from delaylake.functions.columns import (
     utc_date,
 )
 from delaylake.operators.sequences import with_previous
-from delaylake.sources.feed_decoder import message_class
+from delaylake.sources.feed_decoder import decode_payload
 
 CHECKED_PAYLOAD = StructType([
     StructField("path", StringType(), True),
@@ -34,17 +34,8 @@ CHECKED_PAYLOAD = StructType([
 
 
 def _check_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    cls = message_class()
     for batch in batches:
-        errors = []
-        for content in batch.column("content").to_pylist():
-            error = None
-            if content:
-                try:
-                    cls().ParseFromString(content)
-                except Exception as exc:  # a malformed payload is reported, not raised
-                    error = f"{exc}" or type(exc).__name__
-            errors.append(error)
+        errors = [decode_payload(content)[0] if content else None for content in batch.column("content").to_pylist()]
         yield pa.RecordBatch.from_arrays(
             [batch.column("path"), batch.column("length"), pa.array(errors, pa.string())],
             names=["path", "length", "decode_error"],
@@ -52,7 +43,7 @@ def _check_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def check_payloads(payloads: DataFrame) -> DataFrame:
-    """(path, length, decode_error) of every payload: a parse that builds no rows, in place."""
+    """(path, length, decode_error) of every payload: the decoder's own verdict, without its rows."""
     return payloads.select("path", "length", "content").mapInArrow(_check_batches, CHECKED_PAYLOAD)
 
 

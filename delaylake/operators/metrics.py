@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylake.functions.columns import utc_hour_of_epoch
-from delaylake.functions.joins import broadcast_if_small
+from delaylake.functions.lineage import materialise
 from delaylake.functions.measures import GOLD_MEASURES, delay_measures
 
 DEPARTURE_MEASURES = (
@@ -181,7 +181,7 @@ def route_metrics_as_of_dates(silver: DataFrame) -> DataFrame:
     dates = silver.select("partition_date").distinct().withColumnRenamed("partition_date", "as_of_date")
     first_seen = daily.groupBy("route_id").agg(F.min("partition_date").alias("first_date"))
     # One row per day: a broadcast whose size is checked before it is used.
-    grid = first_seen.join(broadcast_if_small(dates), F.col("as_of_date") >= F.col("first_date")).drop(
+    grid = first_seen.join(materialise(dates), F.col("as_of_date") >= F.col("first_date")).drop(
         "first_date"
     )
     per_day = daily.select(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from delaylake.functions.columns import epoch_seconds, parse_iso_instant
-from delaylake.functions.joins import broadcast_if_small
+from delaylake.functions.lineage import materialise
 from delaylake.schemas import SILVER_COLUMNS
 
 
@@ -117,7 +117,7 @@ def delay_outliers(silver: DataFrame, threshold: float = 3.0) -> DataFrame:
     rows = silver.where(F.col("arrival_delay").isNotNull()).select(
         "route_id", "trip_id", "stop_id", "ingested_at", "arrival_delay"
     )
-    joined = rows.join(broadcast_if_small(stats), F.col("route_id").eqNullSafe(F.col("stat_route")))
+    joined = rows.join(materialise(stats), F.col("route_id").eqNullSafe(F.col("stat_route")))
     z = (F.col("arrival_delay") - F.col("route_mean")) / F.col("route_sd")
     return joined.select("route_id", "trip_id", "stop_id", "ingested_at", "arrival_delay", z.alias("z")).where(
         F.abs(F.col("z")) > threshold

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from delaylake.functions.joins import broadcast_if_small
+from delaylake.functions.lineage import materialise
 
 
 def with_previous(df: DataFrame, keys: list[str], order: list[str], bucket: Column, carry: list[str],
@@ -41,10 +41,10 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], bucket: Colu
     last = last.withColumn("_prev_last", F.lag("_last").over(across)).select(
         *[F.col(k).alias(f"_k_{k}") for k in keys], F.col(b).alias("_k_bucket"), "_prev_last"
     )
-    # One row per sequence and bucket: its size is checked before it is broadcast.
+    # One row per sequence and bucket, written once; Spark broadcasts it if the files are small.
     cond = reduce(lambda a, c: a & c, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys],
                   F.col(b) == F.col("_k_bucket"))
-    joined = rows.join(broadcast_if_small(last), cond, "left")
+    joined = rows.join(materialise(last), cond, "left")
     return joined.withColumn(name, F.coalesce(F.col(name), F.col("_prev_last"))).drop(
         b, "_bucket_end", "_prev_last", "_k_bucket", *[f"_k_{k}" for k in keys]
     )

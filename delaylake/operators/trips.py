@@ -7,10 +7,10 @@ Stop lists stay arrays while they are reshaped (``transform``, ``filter``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from delaylake.functions.columns import entity_fields, iso_text, utc_date, utc_date_of_epoch
+from delaylake.functions.columns import entity_fields, epoch_day, iso_text
 from delaylake.operators.sequences import with_previous
 
 
@@ -152,10 +152,9 @@ def prediction_revisions(decoded: DataFrame) -> DataFrame:
     ).select("agency", "trip_id", F.col("s.stop_id").alias("stop_id"), "captured_at",
              F.col("s.arrival.delay").alias("delay"))
     per_poll = rows.groupBy("agency", "trip_id", "stop_id", "captured_at").agg(F.max("delay").alias("delay"))
-    linked = with_previous(
-        per_poll, ["agency", "trip_id", "stop_id"], ["captured_at"], utc_date("captured_at"), ["delay"]
-    )
-    changed = linked.withColumn("changed", (F.col("prev.delay") != F.col("delay")).cast("int"))
+    # One trip's polls at one stop are few, so a plain window holds them.
+    previous = F.lag("delay").over(Window.partitionBy("agency", "trip_id", "stop_id").orderBy("captured_at"))
+    changed = per_poll.withColumn("changed", (previous != F.col("delay")).cast("int"))
     return changed.groupBy("agency", "trip_id", "stop_id").agg(
         F.count(F.lit(1)).alias("polls"),
         F.min_by("delay", "captured_at").alias("first_delay"),
@@ -223,7 +222,7 @@ def stop_headways(decoded: DataFrame) -> DataFrame:
     latest = per_poll.groupBy(*key).agg(F.max_by("arrival_time", "captured_at").alias("arrival_time"))
     linked = with_previous(
         latest, ["agency", "route_id", "stop_id"], ["arrival_time", "trip_id"],
-        utc_date_of_epoch("arrival_time"), ["trip_id", "arrival_time"],
+        epoch_day("arrival_time"), ["trip_id", "arrival_time"],
     ).where(F.col("prev").isNotNull())
     return linked.select(
         "agency", "route_id", "stop_id", "trip_id",

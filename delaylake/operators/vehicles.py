@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaylake.functions.columns import entity_fields, haversine_m, utc_date, utc_date_of_epoch
-from delaylake.functions.joins import broadcast_if_small
+from delaylake.functions.columns import entity_fields, epoch_day, haversine_m, utc_date
+from delaylake.functions.lineage import materialise
 from delaylake.operators.sequences import with_previous
 
 VEHICLE_COLUMNS = [
@@ -57,7 +57,7 @@ def vehicle_latest_position(decoded: DataFrame) -> DataFrame:
         F.col("agency").alias("n_agency"), F.col("vehicle_id").alias("n_vehicle"), "newest"
     )
     at_newest = rows.join(
-        broadcast_if_small(newest),
+        materialise(newest),
         F.col("agency").eqNullSafe(F.col("n_agency")) & (F.col("vehicle_id") == F.col("n_vehicle"))
         & (F.col("vehicle_timestamp") == F.col("newest")),
         "left_semi",
@@ -95,7 +95,7 @@ def vehicle_segment_speeds(decoded: DataFrame) -> DataFrame:
         F.max_by(F.struct("latitude", "longitude"), F.struct("captured_at", "entity_id")).alias("p")
     ).select("agency", "vehicle_id", "vehicle_timestamp", "p.latitude", "p.longitude")
     linked = with_previous(
-        report, ["agency", "vehicle_id"], ["vehicle_timestamp"], utc_date_of_epoch("vehicle_timestamp"),
+        report, ["agency", "vehicle_id"], ["vehicle_timestamp"], epoch_day("vehicle_timestamp"),
         ["vehicle_timestamp", "latitude", "longitude"],
     ).where(F.col("prev").isNotNull())
     distance = haversine_m(

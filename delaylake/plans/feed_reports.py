@@ -45,11 +45,13 @@ def envelope_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_vehicle_positions(spark: SparkSession, root: str) -> DataFrame:
-    return vehicles.decode_vehicle_positions(decoded_payloads(spark, root))
+    payloads = feed_scan(tables.feed_payloads(spark, root), "vehicle_positions")
+    return vehicles.decode_vehicle_positions(decode_feed_payloads(payloads))
 
 
 def decode_service_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return alerts.decode_service_alerts(decoded_payloads(spark, root))
+    payloads = feed_scan(tables.feed_payloads(spark, root), "service_alerts")
+    return alerts.decode_service_alerts(decode_feed_payloads(payloads))
 
 
 def decode_error_report(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,8 @@ readers are using: it writes the complete new contents to a fresh version
 folder under the mart root and then points the table at it with one
 ``ALTER TABLE ... SET LOCATION``, a single metadata update.  If anything fails
 before that statement, readers keep seeing exactly the earlier rows; earlier
-versions stay on storage untouched.
+versions stay on storage untouched.  A log beside the versions names each one that was
+published, so a process with a new catalog goes on from the latest.
 
 * :func:`refresh_mart` replaces every row with gold (an empty gold empties it).
 * :func:`upsert_mart` replaces or inserts gold's routes and keeps all other rows.
@@ -23,11 +24,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from delaylake.schemas import MART_COLUMNS
+from delaylake.sinks.lake import path_exists
 
 log = logging.getLogger(__name__)
 
 NAMESPACES = ("raw", "staging", "marts")
 DEFAULT_TABLE = "marts.route_metrics"
+PUBLISHED = "version string, published_at timestamp"
 
 MART_DDL = """
 route_id STRING,
@@ -52,6 +55,14 @@ def ensure_mart(spark: SparkSession, location: str, table: str = DEFAULT_TABLE)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({MART_DDL}) USING parquet LOCATION '{location}'")
 
 
+def _latest_version(spark: SparkSession, mart_root: str) -> str:
+    """Folder of the version published last, or of an empty first one."""
+    log_path = f"{mart_root.rstrip('/')}/published"
+    if not path_exists(spark, log_path):
+        return f"{mart_root.rstrip('/')}/v-initial"
+    return spark.read.schema(PUBLISHED).parquet(log_path).agg(F.max_by("version", "published_at")).first()[0]
+
+
 def mart_rows(gold: DataFrame, loaded_at: Column | None = None) -> DataFrame:
     """Gold in the mart's columns: min and max as double, load instant in ingested_at."""
     stamp = loaded_at if loaded_at is not None else F.current_timestamp()
@@ -76,6 +87,8 @@ def _publish(spark: SparkSession, rows: DataFrame, table: str, mart_root: str) -
     )
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
     spark.catalog.refreshTable(table)
+    published = spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("published_at"))
+    published.write.mode("append").parquet(f"{mart_root.rstrip('/')}/published")
     counts = {"rows": int(obs.get["rows"]), "location": version}
     log.info("mart %s now at %s with %d rows", table, version, counts["rows"])
     return counts
@@ -84,7 +97,7 @@ def _publish(spark: SparkSession, rows: DataFrame, table: str, mart_root: str) -
 def refresh_mart(spark: SparkSession, gold: DataFrame, mart_root: str, table: str = DEFAULT_TABLE,
                  loaded_at: Column | None = None) -> dict:
     """Replace every mart row with gold, in one switch of the table's location."""
-    ensure_mart(spark, f"{mart_root.rstrip('/')}/v-initial", table)
+    ensure_mart(spark, _latest_version(spark, mart_root), table)
     return _publish(spark, mart_rows(gold, loaded_at), table, mart_root)
 
 
@@ -95,7 +108,7 @@ def upsert_mart(spark: SparkSession, gold: DataFrame, mart_root: str, table: str
     route_id matches exactly, NULL matching NULL.  The merged result is written as
     a new version, so the merge is all or nothing.
     """
-    ensure_mart(spark, f"{mart_root.rstrip('/')}/v-initial", table)
+    ensure_mart(spark, _latest_version(spark, mart_root), table)
     current = spark.table(table).select(*MART_COLUMNS)
     keys = gold.select(F.col("route_id").alias("g_route")).distinct()
     kept = current.join(keys, F.col("route_id").eqNullSafe(F.col("g_route")), "left_anti")

@@ -5,7 +5,6 @@ import math
 
 from pyspark.sql import functions as F
 
-from delaylake.functions.joins import broadcast_if_small
 from delaylake.operators.envelopes import build_envelopes
 from delaylake.operators.metrics import route_metrics, route_metrics_date_range
 from delaylake.operators.silver import silver_for_date
@@ -49,21 +48,6 @@ def test_flatten_and_explode_do_not_shuffle(spark, sf001):
     assert "Exchange" not in plan(silver)
 
 
-def test_broadcast_only_within_bound(spark):
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        facts = spark.range(5000).withColumn("k", F.col("id") % 50)
-        small = spark.range(50).withColumnRenamed("id", "k")
-        big = spark.range(5000).withColumnRenamed("id", "k")
-        assert "BroadcastHashJoin" in plan(facts.join(broadcast_if_small(small, 100), "k"))
-        joined = facts.join(broadcast_if_small(big, 100), "k")
-        assert "BroadcastHashJoin" not in plan(joined)
-        assert joined.count() == 5000
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-
-
 def test_alert_coverage_probes_a_broadcast_of_merged_windows(spark, sf001):
     p = plan(feed_reports.alert_delay_impact(spark, sf001))
     assert "BroadcastHashJoin" in p and "LeftOuter" in p

@@ -140,7 +140,7 @@ def mask_secrets(docs: DataFrame, owner: str, repository: str, mask: str = "<sec
             ),
             "",
         )
-    joined = docs.select(F.struct("*").alias("row")).join(live, F.col("row.doc_id").eqNullSafe(F.col("masked_id")), "left")
+    joined = docs.select(F.struct("*").alias("row")).join(live.hint("merge"), F.col("row.doc_id").eqNullSafe(F.col("masked_id")), "left")
     new_text = F.when(F.col("hashes").isNull(), F.col("row.text")).otherwise(text)
     columns = {"text": new_text, "n_chars": F.length(new_text).cast(dict(docs.dtypes).get("n_chars", "long"))}
     return joined.select(*[columns.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])

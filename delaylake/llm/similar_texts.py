@@ -31,7 +31,7 @@ SHINGLE_WORDS = 5
 #: Least similarity, in hundredths.
 SIMILARITY = 75
 #: A shingle in more than one of so many texts is common; this bounds how many common ones there are.
-COMMON_ONE_IN = 400
+COMMON_ONE_IN = 1000
 #: Elements of the largest sets of a band for each partition of the domain.
 PARTITION_ELEMENTS = 2.0
 #: Above so many different sets, a signature's sets are compared in blocks, not listed in pairs.
@@ -67,7 +67,8 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 def common_shingles(docs: DataFrame, n_docs: int) -> np.ndarray:
     """Shingles that many texts have, sorted; which ones exactly matters for speed only.
 
-    Each batch reports those that are common in it, so there can't be more of them than
+    Each batch reports those that are common in it, and half the frequency is enough in the
+    sum, as some batches miss some.  So there can't be more of them than twice
     ``COMMON_ONE_IN`` times the mean number of shingles of a text.
     """
 
@@ -75,11 +76,11 @@ def common_shingles(docs: DataFrame, n_docs: int) -> np.ndarray:
         for batch in small_batches(batches):
             elements, _ = _distinct(*hashed_words(batch["text"], NOT_BLANK))
             found, times = np.unique(elements, return_counts=True)
-            often = times > max(3, len(batch) / COMMON_ONE_IN)
+            often = times > max(2, len(batch) / COMMON_ONE_IN)
             yield pa.record_batch({"shingle": pa.array(found[often].view(np.int64)), "n": pa.array(times[often])})
 
     counted = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    rows = counted.where(F.col("n") > n_docs / COMMON_ONE_IN).select("shingle").toPandas()
+    rows = counted.where(F.col("n") > max(3, n_docs / COMMON_ONE_IN / 2)).select("shingle").toPandas()
     return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
 
 

@@ -18,7 +18,8 @@ def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
     """Documents whose id isn't among those of ``gone``."""
     ids = materialise(gone.select(F.col("doc_id").alias("gone_id")).distinct(), "removed-documents")
     rows = docs.select(F.struct("*").alias("row"))
-    return rows.join(ids, F.col("row.doc_id") == F.col("gone_id"), "left_anti").select("row.*")
+    # The ids grow with the corpus, so the join takes the same, sorted way at every size.
+    return rows.join(ids.hint("merge"), F.col("row.doc_id") == F.col("gone_id"), "left_anti").select("row.*")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylake.operators import alerts, envelopes, feeds, graph, inspection, trips, vehicles
+from delaylake.operators import alerts, envelopes, feeds, graph, inspection, tracking, trips, vehicles
 from delaylake.session import fresh_location
 from delaylake.sources import tables
 from delaylake.sources.feed_decoder import decode_feed_payloads
@@ -133,6 +133,16 @@ def stop_graph_components(spark: SparkSession, root: str) -> DataFrame:
     return graph.stop_graph_components(tables.decoded_feeds(spark, root))
 
 
+def stop_arrival_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How far arrival predictions were from the vehicle's passing, per route and lead time."""
+    return tracking.stop_arrival_accuracy(tables.tracked_feeds(spark, root))
+
+
+def vehicle_position_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicles silent for over ten minutes while their trip still received updates."""
+    return tracking.vehicle_position_gaps(tables.tracked_feeds(spark, root))
+
+
 def layer_counts(spark: SparkSession, root: str) -> DataFrame:
     return inspection.layer_counts(
         tables.decoded_feeds(spark, root), tables.bronze_lines(spark, root), tables.stop_delays(spark, root)

@@ -47,6 +47,11 @@ def decoded_feeds(spark: SparkSession, root: str) -> DataFrame:
     return read_parquet(spark, table_path(root, "decoded_feeds"), schemas.DECODED_FEED)
 
 
+def tracked_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded polls close enough in time to follow each trip from start to end."""
+    return read_parquet(spark, table_path(root, "tracked_feeds"), schemas.DECODED_FEED)
+
+
 def bronze_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_parquet(spark, table_path(root, "bronze_lines"), schemas.BRONZE_LINE)
 

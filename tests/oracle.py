@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("stop_delays", "decoded_feeds", "bronze_lines", "feed_payloads", "route_mart")
+TABLES = ("stop_delays", "decoded_feeds", "tracked_feeds", "bronze_lines", "feed_payloads", "route_mart")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

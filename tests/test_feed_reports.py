@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from delaylake.operators import alerts, feeds, inspection, trips, vehicles
+from delaylake.operators import alerts, feeds, inspection, tracking, trips, vehicles
 from delaylake.operators import envelopes as envelopes_sql
 from delaylake.plans import feed_reports as fr
 from tests.oracle import assert_same_rows
@@ -28,6 +28,8 @@ CASES = [
     (fr.unnest_trip_stops, trips.UNNEST_TRIP_STOPS_SQL),
     (fr.feed_staleness, feeds.FEED_STALENESS_SQL),
     (fr.poll_cadence_gaps, feeds.POLL_CADENCE_GAPS_SQL),
+    (fr.stop_arrival_accuracy, tracking.STOP_ARRIVAL_ACCURACY_SQL),
+    (fr.vehicle_position_gaps, tracking.VEHICLE_POSITION_GAPS_SQL),
     (fr.duplicate_payloads, feeds.DUPLICATE_PAYLOADS_SQL),
 ]
 

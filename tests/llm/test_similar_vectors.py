@@ -33,6 +33,18 @@ def test_links_equal_a_comparison_of_all_pairs(spark):
     assert np.mean([found[i] == truth[i] for i in truth]) > 0.98
 
 
+def test_crowds_of_copies_are_linked_with_each_other(spark):
+    """Every vector has more near copies than its list has places, and further links beyond them."""
+    rng = np.random.default_rng(3)
+    first, second = np.linalg.qr(rng.standard_normal((24, 2)))[0].T
+    other = 0.96 * first + np.sqrt(1 - 0.96**2) * second
+    near = [centre + 1e-4 * rng.standard_normal((40, 24)) for centre in (first, other)]
+    vectors = np.concatenate([np.repeat([first, other], 30, axis=0), *near, rng.standard_normal((200, 24))]).astype(np.float32)
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
+    found = {r.vec_id: (r.n_links, r.component_id) for r in similar_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == expected(vectors.astype(np.float64))
+
+
 def test_odd_vectors(spark):
     rows = [(1, [1.0, 0.0], 0), (2, [2.0, 0.0], 0), (2, [2.0, 0.0], 0), (3, None, 0), (4, [0.0, 0.0], 0), (5, [float("nan"), 1.0], 0)]
     rows += [(6, [None, 1.0], 0), (7, [float("inf"), 1.0], 0), (8, [], 0), (9, [0.0, 1.0], 0)]

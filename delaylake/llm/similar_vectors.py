@@ -27,8 +27,11 @@ LEAST_COSINE = 0.95
 NEIGHBOURS = 10
 ORDERS = 4
 LEAF_VECTORS = 128
-#: The audit compares about so many vectors with all others.
+#: The audit compares so many vectors at a time with all others, until enough of them have links.
 AUDITED = 1024
+ENOUGH_LINKED = 200
+#: It ends without enough after this share of a large table, or after so many blocks of a small one.
+AUDITED_SHARE, LEAST_BLOCKS = 0.05, 16
 LEAST_RECALL = 0.98
 MAX_ROUNDS = 12
 BLOCK_VECTORS = 2000
@@ -163,12 +166,12 @@ def neighbours_of_neighbours(graph: DataFrame, units: DataFrame) -> DataFrame:
 def audited_recall(units: DataFrame) -> float:
     """The share of its true links that ``component`` keeps together, on average over a sample of linked vectors.
 
-    ``units`` has ``node, unit, component``.
+    ``units`` has ``node, unit, component``.  The sample grows until enough of it has links.
     """
     slices = ceil(units.count() / AUDITED)
     part = F.pmod(F.xxhash64("node"), F.lit(max(slices, 1)))
     shares: list[float] = []
-    for i in range(min(slices, 1)):
+    for i in range(min(slices, max(LEAST_BLOCKS, ceil(slices * AUDITED_SHARE)))):
         sample = units.where(part == i).select("node", "unit", "component").toArrow()
         if not len(sample):
             continue
@@ -188,6 +191,8 @@ def audited_recall(units: DataFrame) -> float:
         compared = units.select("node", "unit", "component").mapInArrow(compare, "node long, true long, kept long")
         shares += [r.share for r in compared.groupBy("node").agg((F.sum("kept") / F.sum("true")).alias("share")).collect()]
         shared.destroy()
+        if len(shares) >= ENOUGH_LINKED:
+            break
     return sum(shares) / len(shares) if shares else 1.0
 
 
@@ -209,6 +214,8 @@ def linked_groups(vectors: DataFrame) -> DataFrame:
             units = vectors.select("node", "unit").join(groups, "node")
         elif round_no and audited_recall(units) >= LEAST_RECALL:
             return groups
+    if audited_recall(units) < LEAST_RECALL:
+        raise RuntimeError(f"less than {LEAST_RECALL:.0%} of the audited links found in {MAX_ROUNDS} rounds")
     return groups
 
 

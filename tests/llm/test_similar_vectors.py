@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from delaylake.llm.similar_vectors import similar_vectors
+from delaylake.llm.similar_vectors import audited_recall, similar_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, component int"
 
@@ -45,6 +45,16 @@ def test_crowds_of_copies_are_linked_with_each_other(spark):
     assert found == expected(vectors.astype(np.float64))
 
 
+def test_audit_sees_lost_links_however_rare(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.standard_normal((3000, 24))
+    vectors[1] = vectors[0] + 1e-3
+    rows = [(i, (v / np.linalg.norm(v)).tolist(), i) for i, v in enumerate(vectors)]
+    apart = spark.createDataFrame(rows, "node long, unit array<double>, component long")
+    assert audited_recall(apart) == 0
+    assert audited_recall(apart.replace(1, 0, "component")) == 1
+
+
 def test_odd_vectors(spark):
     rows = [(1, [1.0, 0.0], 0), (2, [2.0, 0.0], 0), (2, [2.0, 0.0], 0), (3, None, 0), (4, [0.0, 0.0], 0), (5, [float("nan"), 1.0], 0)]
     rows += [(6, [None, 1.0], 0), (7, [float("inf"), 1.0], 0), (8, [], 0), (9, [0.0, 1.0], 0)]

@@ -19,7 +19,9 @@ CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w])"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4})(?![\w])"
 #: Titles that tell a person's gender, in English, German, French, Spanish and Russian.
 MEN, WOMEN = r"Mr\.?|Herr|Monsieur|Señor|Господин", r"Mrs\.?|Ms\.?|Frau|Madame|Señora|Госпожа"
-NAME = rf"(?<![\p{{L}}])(?:{MEN}|{WOMEN}) \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?"
+#: A capitalised word such as Smith, O'Brien or Smith-Jones, without the ending of "Smith's".
+WORD = r"(?<![\p{L}])\p{Lu}(?:\p{L}+|(?=['’]\p{Lu}))(?:['’-](?:\p{Lu}\p{L}*|\p{L}{3,}))*"
+NAME = rf"(?<![\p{{L}}])(?:{MEN}|{WOMEN}) {WORD}(?: {WORD})?"
 ANY = "|".join((EMAIL, CARD, PHONE, ADDRESS, NAME))
 
 GIVEN_NAMES = {
@@ -70,26 +72,45 @@ def _check_sum(number: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda a, b: a + F.coalesce(b, F.lit(0))) % 10
 
 
-def _name(value: Column, key: str, attempt: Column) -> Column:
-    """Title, given name and surname, each word with the same surrogate wherever it stands."""
-    words = F.split(F.regexp_replace(value, r"^(\S+) ", "$1\x00"), "[\x00 ]")
-    gender = F.when(value.rlike(f"^(?:{WOMEN}) "), "woman").otherwise("man")
-    script = F.when(F.element_at(words, -1).rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+def _name_words(name: Column) -> Column:
+    """Title, given name if there is one, and surname."""
+    return F.split(F.regexp_replace(name, r"^(\S+) ", "$1\x00"), "[\x00 ]")
+
+
+def _is_name(value: Column) -> Column:
+    return value.rlike(r"^\p{L}+\.? ")
+
+
+def _surname(word: Column) -> Column:
+    """What a surname is known by: ``surname:`` and the word without a woman's ending in Cyrillic."""
+    return F.concat(F.lit("surname:"), F.regexp_replace(word, r"(?<=\p{IsCyrillic})а$", ""))
+
+
+def _parts(value: Column) -> Column:
+    """What gets a surrogate of its own: a name's surname and given name, or else the whole value."""
+    words = _name_words(value)
+    gender = F.when(value.rlike(f"^(?:{WOMEN}) "), "woman:").otherwise("man:")
+    surname = _surname(F.element_at(words, -1))
+    name = F.when(F.size(words) > 2, F.array(surname, F.concat(gender, F.get(words, F.lit(1))))).otherwise(F.array(surname))
+    return F.when(_is_name(value), name).otherwise(F.array(value))
+
+
+def _new_word(part: Column, key: str, attempt: Column) -> Column:
+    """Another surname or given name of the same script, after the same ``surname:``, ``man:`` or ``woman:``."""
+    kind = F.substring_index(part, ":", 1)
+    script = F.when(part.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
     options = F.create_map(*[x for (s, g), names in GIVEN_NAMES.items() for x in (F.lit(f"{s} {g}"), F.split(F.lit(names), " "))])
-    given = F.element_at(options, F.concat_ws(" ", script, gender))
+    given = F.try_element_at(options, F.concat_ws(" ", script, kind))
     syllables = F.element_at(F.create_map(*[x for s, t in SYLLABLES.items() for x in (F.lit(s), F.split(F.lit(t), " "))]), script)
-    # The surname alone decides its surrogate, but for a woman's ending in Cyrillic.
-    surname = F.element_at(words, -1)
-    stem = F.when(script == "cyrillic", F.regexp_replace(surname, "а$", "")).otherwise(surname)
-    digest = _digest(key, F.lit("surname"), stem, attempt.cast("string"))
-    new_surname = F.initcap(F.array_join(F.transform(F.sequence(F.lit(0), attempt + 3), lambda i: F.get(syllables, _byte(digest, i) % 16)), ""))
-    new_surname = F.concat(new_surname, F.when((script == "cyrillic") & surname.endswith("а"), "а").otherwise(""))
-    first = F.get(given, _byte(_digest(key, F.lit("given"), F.get(words, F.lit(1))), F.lit(0)) % 16)
-    return F.concat_ws(" ", F.get(words, F.lit(0)), F.when(F.size(words) > 2, first), new_surname)
+    digest = _digest(key, part, attempt.cast("string"))
+    surname = F.initcap(F.array_join(F.transform(F.sequence(F.lit(0), attempt + 3), lambda i: F.get(syllables, _byte(digest, i) % 16)), ""))
+    # Double names after a collision, as there are few given names.
+    first = F.array_join(F.transform(F.sequence(F.lit(0), attempt), lambda i: F.get(given, _byte(digest, i) % 16)), "-")
+    return F.concat(kind, F.lit(":"), F.when(kind == "surname", surname).otherwise(first))
 
 
 def surrogate(value: Column, key: str, attempt: Column) -> Column:
-    """The replacement of one found value; a later ``attempt`` gives another one."""
+    """The replacement of one value or part of a name; a later ``attempt`` gives another one."""
     digest = _digest(key, value, attempt.cast("string"))
     at = F.instr(value, "@")
     domain = F.lower(F.substring(value, at + 1, F.length(value)))
@@ -100,13 +121,14 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
     octets = F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (_byte(digest, i) % 254 + 1).cast("string"))
     card = F.regexp_replace(_same_form(value, digest, F.lit(1)), r"\d$", "0")
     valid_card = F.regexp_replace(card, r"0$", ((10 - _check_sum(card)) % 10).cast("string"))
-    country = F.length(F.regexp_extract(value, r"^\+\d{1,3}(?=\D)", 0))
+    prefix = F.length(F.regexp_extract(value, r"^(?:\+\d{1,3}(?=\D)|0|1(?=\D))", 0))
+    is_card = F.length(F.regexp_replace(value, r"\D", "")) > 12
     return (
         F.when(at > 0, F.concat(person, F.lit("@"), host, F.lit(".example")))
         .when(value.rlike(f"^(?:{ADDRESS})$"), F.array_join(octets, "."))
-        .when(value.rlike(r"^\p{L}"), _name(value, key, attempt))
-        .when(value.rlike(r"^\d"), F.when(_check_sum(value) == 0, valid_card).otherwise(value))
-        .otherwise(_same_form(value, digest, country))
+        .when(value.contains(":"), _new_word(value, key, attempt))
+        .when(value.rlike(r"^\d") & is_card, F.when(_check_sum(value) == 0, valid_card).otherwise(value))
+        .otherwise(_same_form(value, digest, prefix))
     )
 
 
@@ -115,19 +137,20 @@ def _found(text: Column) -> Column:
 
 
 def redrawn(docs: DataFrame, key: str) -> DataFrame:
-    """``value, attempt`` of the found values whose first surrogate is taken.
+    """``value, attempt`` of the values and parts of names whose first surrogate is taken.
 
     A surrogate is taken if another value has it or it is itself found in the texts.  The
     smallest value keeps it and the others draw again, until all surrogates differ.
     """
-    values = materialise(docs.select(F.explode(_found(F.col("text"))).alias("value")).distinct(), "personal-data")
+    found = docs.select(F.explode(_found(F.col("text"))).alias("found")).distinct()
+    values = materialise(found.select(F.explode(_parts(F.col("found"))).alias("value")).distinct(), "personal-data")
     attempts = values.select("value", F.lit(0).alias("attempt"))
     for round_no in range(MAX_ATTEMPTS):
         drawn = materialise(attempts.select("value", "attempt", surrogate(F.col("value"), key, F.col("attempt")).alias("new")), "surrogates")
         owners = drawn.groupBy("new").agg(F.min(F.struct("attempt", "value")).alias("owner"), F.count("*").alias("n"))
         real = values.select(F.col("value").alias("new"), F.lit(True).alias("real"))
         taken = owners.join(real, "new", "left").where("n > 1 OR real").select("new", "owner.value", "real")
-        lost = drawn.join(taken.withColumnRenamed("value", "owner"), "new").where("(value != owner OR real) AND value != new")
+        lost = drawn.join(taken.withColumnRenamed("value", "owner"), "new").where("(value != owner OR real) AND (value != new OR contains(value, ':'))")
         lost = materialise(lost.select("value", F.lit(round_no + 1).alias("attempt")), "surrogates-redrawn")
         if lost.isEmpty():
             return drawn.where("attempt > 0").select("value", "attempt")
@@ -135,6 +158,10 @@ def redrawn(docs: DataFrame, key: str) -> DataFrame:
     raise RuntimeError(f"surrogates still collide after {MAX_ATTEMPTS} draws")
 
 
+def _interleaved(between: Column, found: Column) -> Column:
+    return F.array_join(F.flatten(F.zip_with(between, found, lambda part, new: F.array(part, new))), "")
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` (``doc_id, text`` and more) as ``doc_id, text, n_replaced`` without the personal data.
 
@@ -143,12 +170,25 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     treated alike, and an empty table stays empty.
     """
     again = redrawn(docs, key)
-    occurring = docs.select("doc_id", F.explode(F.array_distinct(_found(F.col("text")))).alias("value"))
+    found = docs.select("doc_id", "text", _found(F.col("text")).alias("found"))
+    occurring = found.select("doc_id", F.explode(F.array_distinct(F.flatten(F.transform("found", _parts)))).alias("value"))
     special = occurring.join(again, "value").groupBy("doc_id").agg(F.collect_set(F.struct("value", "attempt")).alias("again"))
     special = special.select(F.col("doc_id").alias("special_id"), F.map_from_entries("again").alias("again"))
-    joined = docs.select("doc_id", "text").join(special, F.col("doc_id").eqNullSafe(F.col("special_id")), "left")
-    attempt = F.coalesce(F.col("again"), F.expr("cast(map() AS map<string, int>)"))
-    replaced = F.transform(_found(F.col("text")), lambda v: surrogate(v, key, F.coalesce(F.try_element_at(attempt, v), F.lit(0))))
-    changed = F.array_join(F.flatten(F.zip_with(F.split("text", ANY, -1), replaced, lambda part, new: F.array(part, new))), "")
-    text = F.when(F.col("text").rlike(ANY), changed).otherwise(F.col("text"))
-    return joined.select("doc_id", text.alias("text"), F.coalesce(F.size(_found(F.col("text"))), F.lit(0)).cast("long").alias("n_replaced"))
+    joined = found.join(special, F.col("doc_id").eqNullSafe(F.col("special_id")), "left")
+    attempts = F.coalesce(F.col("again"), F.expr("cast(map() AS map<string, int>)"))
+    joined = joined.select("doc_id", "text", "found", attempts.alias("again"))
+
+    def new(part: Column) -> Column:
+        return surrogate(part, key, F.coalesce(F.try_element_at(F.col("again"), part), F.lit(0)))
+
+    def new_surname(word: Column) -> Column:
+        return F.concat(F.substring_index(new(_surname(word)), ":", -1), F.regexp_extract(word, r"(?<=\p{IsCyrillic})а$", 0))
+
+    def new_value(value: Column) -> Column:
+        words = _name_words(value)
+        given = F.when(F.size(words) > 2, F.substring_index(new(F.get(_parts(value), F.lit(1))), ":", -1))
+        return F.when(_is_name(value), F.concat_ws(" ", F.get(words, F.lit(0)), given, new_surname(F.element_at(words, -1)))).otherwise(new(value))
+
+    changed = _interleaved(F.split("text", ANY, -1), F.transform("found", new_value))
+    text = F.when(F.size("found") > 0, changed).otherwise(F.col("text"))
+    return joined.select("doc_id", text.alias("text"), F.coalesce(F.size("found"), F.lit(0)).cast("long").alias("n_replaced"))

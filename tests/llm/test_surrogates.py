@@ -42,6 +42,17 @@ def test_different_values_stay_different_and_equal_ones_equal(spark):
     assert len({a for a, _ in pairs}) == len(texts)
 
 
+def test_a_family_keeps_one_surname_however_many_there_are(spark):
+    """Some first surrogates are equal among so many surnames, also of a family and of a man alone."""
+    syllables = ["Ba", "Cle", "Dro", "Fi", "Gus", "Ha", "Jo", "Kry", "Lem", "Mo"]
+    surnames = [a + (b + c).lower() for a in syllables for b in syllables for c in syllables]
+    alone = len(surnames) // 2
+    found = replaced(spark, [f"Mr. {s}" if i < alone else f"Mr. {s} met Mrs {s}" for i, s in enumerate(surnames)])
+    families = [re.findall(r"(?:Mr\.|Mrs) (\w+)", text) for text in found.values()]
+    assert all(len(set(family)) == 1 for family in families)
+    assert len({family[0] for family in families}) == len(surnames)
+
+
 def test_clean_and_odd_texts_stay(spark):
     texts = [None, "", "On 2026-03-02 version 2.0 had 1234567 users.", "1234567890123456 is no card", "AKIA123"]
     assert replaced(spark, texts) == dict(enumerate(texts))

@@ -17,12 +17,14 @@ EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w])"
 CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w])"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4})(?![\w])"
+#: Numbers without a country's code: 555-123-4567, 01 23 45 67 89, 020 7946 0958, 0171-2345678.
+NATIONAL_PHONE = r"(?<![\w+]|\d[.-])(?:(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}|0\d(?:[ .-]\d{2}){4}|0\d{2,4}[ /-]\d{3,4}[ -]?\d{3,4})(?![.-]?\d|\w)"
 #: Titles that tell a person's gender, in English, German, French, Spanish and Russian.
 MEN, WOMEN = r"Mr\.?|Herr|Monsieur|Señor|Господин", r"Mrs\.?|Ms\.?|Frau|Madame|Señora|Госпожа"
 #: A capitalised word such as Smith, O'Brien or Smith-Jones, without the ending of "Smith's".
 WORD = r"(?<![\p{L}])\p{Lu}(?:\p{L}+|(?=['’]\p{Lu}))(?:['’-](?:\p{Lu}\p{L}*|\p{L}{3,}))*"
 NAME = rf"(?<![\p{{L}}])(?:{MEN}|{WOMEN}) {WORD}(?: {WORD})?"
-ANY = "|".join((EMAIL, CARD, PHONE, ADDRESS, NAME))
+ANY = "|".join((EMAIL, CARD, PHONE, NATIONAL_PHONE, ADDRESS, NAME))
 
 GIVEN_NAMES = {
     ("latin", "man"): "Adam Bruno Carl David Emil Felix Hugo Ivan Jonas Leon Martin Oscar Paul Robin Simon Victor",
@@ -165,9 +167,10 @@ def _interleaved(between: Column, found: Column) -> Column:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` (``doc_id, text`` and more) as ``doc_id, text, n_replaced`` without the personal data.
 
-    Finds e-mail and IP addresses, phone numbers, valid card numbers, and names after a
-    title.  Texts without any stay as they are, null texts stay null, repeated rows are
-    treated alike, and an empty table stays empty.
+    Finds e-mail and IP addresses, phone numbers, valid card numbers, names after a title, and
+    the surnames and given names of these people wherever else their text has them.  Texts
+    without any stay as they are, null texts stay null, repeated rows are treated alike, and an
+    empty table stays empty.
     """
     again = redrawn(docs, key)
     found = docs.select("doc_id", "text", _found(F.col("text")).alias("found"))
@@ -175,8 +178,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     special = occurring.join(again, "value").groupBy("doc_id").agg(F.collect_set(F.struct("value", "attempt")).alias("again"))
     special = special.select(F.col("doc_id").alias("special_id"), F.map_from_entries("again").alias("again"))
     joined = found.join(special, F.col("doc_id").eqNullSafe(F.col("special_id")), "left")
+    people = F.flatten(F.transform(F.filter("found", _is_name), _parts))
     attempts = F.coalesce(F.col("again"), F.expr("cast(map() AS map<string, int>)"))
-    joined = joined.select("doc_id", "text", "found", attempts.alias("again"))
+    joined = joined.select("doc_id", "text", "found", people.alias("people"), attempts.alias("again"))
 
     def new(part: Column) -> Column:
         return surrogate(part, key, F.coalesce(F.try_element_at(F.col("again"), part), F.lit(0)))
@@ -189,6 +193,20 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         given = F.when(F.size(words) > 2, F.substring_index(new(F.get(_parts(value), F.lit(1))), ":", -1))
         return F.when(_is_name(value), F.concat_ws(" ", F.get(words, F.lit(0)), given, new_surname(F.element_at(words, -1)))).otherwise(new(value))
 
-    changed = _interleaved(F.split("text", ANY, -1), F.transform("found", new_value))
+    def known(word: Column) -> Column:
+        return F.arrays_overlap("people", F.array(_surname(word), F.concat(F.lit("man:"), word), F.concat(F.lit("woman:"), word)))
+
+    def new_mention(word: Column) -> Column:
+        given = [F.when(F.array_contains("people", p), F.substring_index(new(p), ":", -1)) for p in (F.concat(F.lit(g), word) for g in ("man:", "woman:"))]
+        return F.when(F.array_contains("people", _surname(word)), new_surname(word)).otherwise(F.coalesce(*given, word))
+
+    def words_of(part: Column) -> Column:
+        return F.regexp_extract_all(part, F.lit(WORD), F.lit(0))
+
+    between = F.split("text", ANY, -1)
+    named = F.size("people") > 0
+    without_mentions = F.transform(between, lambda part: _interleaved(F.split(part, WORD, -1), F.transform(words_of(part), new_mention)))
+    changed = _interleaved(F.when(named, without_mentions).otherwise(between), F.transform("found", new_value))
+    mentions = F.when(named, F.size(F.filter(F.flatten(F.transform(between, words_of)), known))).otherwise(0)
     text = F.when(F.size("found") > 0, changed).otherwise(F.col("text"))
-    return joined.select("doc_id", text.alias("text"), F.coalesce(F.size("found"), F.lit(0)).cast("long").alias("n_replaced"))
+    return joined.select("doc_id", text.alias("text"), F.coalesce(F.size("found") + mentions, F.lit(0)).cast("long").alias("n_replaced"))

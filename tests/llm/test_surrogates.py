@@ -53,6 +53,20 @@ def test_a_family_keeps_one_surname_however_many_there_are(spark):
     assert len({family[0] for family in families}) == len(surnames)
 
 
+def test_later_mentions_and_national_phone_numbers(spark):
+    found = replaced(
+        spark,
+        ["Mr. John Smith came. Smith said that John's car is Smith's. Smithson left.", "Smith said so", "Call 555-123-4567, 01 23 45 67 89 or 0171-2345678.", "On 07.03.2026 12:30, 02-03-2026 and version 2.555.123.4567"],
+    )
+    given, surname = re.match(r"Mr\. (\S+) (\w+) came", found[0]).groups()
+    assert found[0] == f"Mr. {given} {surname} came. {surname} said that {given}'s car is {surname}'s. Smithson left."
+    assert given != "John" and surname != "Smith"
+    assert found[1] == "Smith said so"
+    assert re.fullmatch(r"Call \d{3}-\d{3}-\d{4}, 0\d \d\d \d\d \d\d \d\d or 0\d{3}-\d{7}\.", found[2])
+    assert not re.search("555-123|23 45 67|2345678", found[2])
+    assert found[3] == "On 07.03.2026 12:30, 02-03-2026 and version 2.555.123.4567"
+
+
 def test_clean_and_odd_texts_stay(spark):
     texts = [None, "", "On 2026-03-02 version 2.0 had 1234567 users.", "1234567890123456 is no card", "AKIA123"]
     assert replaced(spark, texts) == dict(enumerate(texts))

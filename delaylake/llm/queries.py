@@ -11,11 +11,13 @@ from delaylake.llm import (
     packing,
     perplexity,
     piece_counts,
+    resampling,
     secrets,
     similar_texts,
     similar_vectors,
     surrogates,
     token_files,
+    top_scores,
 )
 from delaylake.session import fresh_location
 
@@ -115,3 +117,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate links and groups of every embedding."""
     return similar_vectors.similar_vectors(_table(spark, folder, "embeddings"))
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings with the highest inner product for every twentieth one, in steps of 1/64."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", top_scores.whole_weights("embedding").alias("weights"))
+    return top_scores.top_scores(vectors, F.col("vec_id") % 20 == 0)
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight and score of every document by likeness to benchmark texts, and the rank of the drawn tenth."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

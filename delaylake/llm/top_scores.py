@@ -133,8 +133,9 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFrame:
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col("vec_id").cast("long"), "weights", F.coalesce(is_query, F.lit(False)).alias("is_query"))
-    # Dealt evenly, as every task compares each of its rows with all queries.
-    dealt = rows.where("vec_id IS NOT NULL AND weights IS NOT NULL").repartition("vec_id", "weights")
+    # Dealt over all of the cluster however few bytes they are, as every task compares each of its rows with all queries.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.where("vec_id IS NOT NULL AND weights IS NOT NULL").repartition(parts, "vec_id", "weights")
     candidates = materialise(dealt.withColumn("query", F.monotonically_increasing_id()), "candidate-vectors")
     queries = candidates.where("is_query")
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))

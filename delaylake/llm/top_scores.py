@@ -27,7 +27,7 @@ TOP = 20
 SCALE = 64
 #: Queries sent to the tasks together, queries scored together, and candidates in a block of postings.
 QUERY_BLOCK = 1 << 14
-QUERY_CHUNK = 32
+QUERY_CHUNK = 64
 CANDIDATE_BLOCK = 1 << 12
 #: Score of what is no candidate.
 NO_SCORE = np.iinfo(np.int64).min
@@ -59,6 +59,9 @@ class Postings:
         bounds = np.searchsorted(terms[used], np.arange(sizes.max(initial=0) + 1))
         return cls(vectors[used], weights[used], bounds)
 
+    def largest(self) -> float:
+        return float(np.abs(self.weights.astype(float)).max(initial=0))
+
     def term(self, number: int) -> tuple[np.ndarray, np.ndarray]:
         part = slice(self.bounds[number], self.bounds[number + 1])
         return self.vectors[part], self.weights[part]
@@ -66,19 +69,18 @@ class Postings:
 
 def accumulate(queries: Postings, low: int, high: int, candidates: Postings, n_candidates: int) -> np.ndarray:
     """Scores of every candidate (rows) for the queries from ``low`` to ``high`` (columns)."""
-    scores = np.zeros((n_candidates, high - low), np.int64)
-    for term in range(min(len(queries.bounds), len(candidates.bounds)) - 1):
+    terms = min(len(queries.bounds), len(candidates.bounds)) - 1
+    kind = np.int32 if queries.largest() * candidates.largest() * terms < 1 << 31 else np.int64
+    scores = np.zeros((n_candidates, high - low), kind)
+    for term in range(terms):
         who, weights = queries.term(term)
         own = slice(*np.searchsorted(who, (low, high)))
         rows, postings = candidates.term(term)
         if own.start == own.stop or not len(rows):
             continue
-        wanted = np.zeros(high - low, np.int64)
+        wanted = np.zeros(high - low, kind)
         wanted[who[own] - low] = weights[own]
-        if len(rows) == n_candidates:
-            scores += postings[:, None] * wanted
-        else:
-            scores[rows] += postings[:, None] * wanted
+        scores[rows] += postings.astype(kind)[:, None] * wanted
     return scores
 
 
@@ -109,7 +111,7 @@ def _search(candidates: DataFrame, queries: pa.Table, k: int) -> DataFrame:
                 own, postings = block["vec_id"].to_numpy(), Postings.of(block["weights"])
                 for low in range(0, len(query_ids), QUERY_CHUNK):
                     high = min(low + QUERY_CHUNK, len(query_ids))
-                    scores = accumulate(wanted, low, high, postings, len(block)).T.copy()
+                    scores = accumulate(wanted, low, high, postings, len(block)).T.astype(np.int64)
                     scores[query_ids[low:high, None] == own] = NO_SCORE
                     found = _best(scores, np.broadcast_to(own, scores.shape), k)
                     both = (np.hstack([kept[low:high], new]) for kept, new in zip(best, found))

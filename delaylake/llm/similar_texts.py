@@ -16,6 +16,7 @@ cluster are compared exactly, in blocks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,13 @@ SIMILARITY = 75
 COMMON_ONE_IN = 1000
 #: Elements of the largest sets of a band for each partition of the domain.
 PARTITION_ELEMENTS = 2.0
-#: Above so many different sets, a signature's sets are compared in blocks, not listed in pairs.
-PAIRED_SETS = 40
+#: How often near copies are merged before the pairs that are left are listed.
+MERGING_ROUNDS = 2
+#: From so many different groups on, a signature's groups are compared in blocks, not listed in pairs.
+PAIRED_GROUPS = 40
+SHARED = ["signature", "band"]
+GROUP = ["node", "smallest", "largest", "together"]
+FIRST = ["first", "first_smallest", "first_largest", "first_together"]
 BLOCK_SETS = 1000
 #: Size of the bitmap that marks the sets to be compared: 2 MB.
 SLOT_BITS = 24
@@ -84,18 +90,19 @@ def common_shingles(docs: DataFrame, n_docs: int) -> np.ndarray:
     return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
-def _signatures(elements: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _signatures(elements: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Signatures of one set, such that any two different sets that are similar enough share one.
 
-    The second array says with how many others each signature comes, zero for single shingles.
+    The other arrays say with how many others each signature comes, and for which band; both
+    are zero for single shingles.
     """
     size = len(elements)
     if size < 100 / (100 - SIMILARITY) - 1:
-        return elements[:0], np.zeros(0, np.int32)  # so small a set is similar to itself alone
+        return elements[:0], np.zeros(0, np.int32), np.zeros(0, np.int32)  # so small a set is similar to itself alone
     # Bands double in size. A set similar to a smaller one may find it in the band below.
     band = int(size).bit_length()
     rare = elements[common[np.minimum(np.searchsorted(common, elements), len(common) - 1)] != elements] if len(common) else elements
-    found, together, enough = [], [], True
+    found, together, bands, enough = [], [], [], True
     for number in (band, band - 1):
         if number < band and size * SIMILARITY > 100 * (2**number - 1):
             continue
@@ -107,6 +114,7 @@ def _signatures(elements: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, n
         if len(starts):
             found.append(mix(np.add.reduceat(mix(rare[order]), starts) + place[starts] * np.uint64(64) + np.uint64(number)))
             together.append(len(starts))
+            bands.append(number)
         # In how many elements a similar set can differ: one in the same band may hold this
         # one and a third more, one in the band below is smaller.
         most = size / SIMILARITY if number == band else 2 * size / (100 + SIMILARITY)
@@ -116,11 +124,13 @@ def _signatures(elements: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, n
         is_common = np.isin(elements, common, assume_unique=True)
         found.append(mix(elements[np.lexsort((mix(elements), is_common))[:prefix]]))
         together.append(0)
-    return np.concatenate([elements[:0], *found]), np.repeat(np.array(together, np.int32), [len(f) for f in found])
+        bands.append(0)
+    times = [len(f) for f in found]
+    return np.concatenate([elements[:0], *found]), *(np.repeat(np.array(c, np.int32), times) for c in (together, bands))
 
 
 def signatures(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """``signature, set_id, size, together`` of every different set, once for each task that meets it."""
+    """``signature, band, set_id, size, together`` of every different set, once for each task that meets it."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,54 +146,98 @@ def signatures(docs: DataFrame, common: np.ndarray) -> DataFrame:
                     names.append(name)
                     sizes.append(b - a)
             if found:
-                signed, together = (np.concatenate(column) for column in zip(*found))
-                times = [len(f) for f, _ in found]
-                columns = [signed.view(np.int64), np.repeat(names, times), np.repeat(sizes, times).astype(np.int32), together]
-                yield pa.record_batch([pa.array(c) for c in columns], ["signature", "set_id", "size", "together"])
+                signed, together, bands = (np.concatenate(column) for column in zip(*found))
+                times = [len(f) for f, *_ in found]
+                columns = [signed.view(np.int64), bands, np.repeat(names, times), np.repeat(sizes, times).astype(np.int32), together]
+                yield pa.record_batch([pa.array(c) for c in columns], ["signature", "band", "set_id", "size", "together"])
 
-    return docs.select("text").mapInArrow(sign, "signature long, set_id long, size int, together int")
+    return docs.select("text").mapInArrow(sign, "signature long, band int, set_id long, size int, together int")
 
 
-def candidates(signed: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of sets to be compared, and stars around the sets of crowded signatures.
+def meetings(members: DataFrame) -> DataFrame:
+    """Every group that shares a signature with a group of smaller name, and the first group that has it.
+
+    ``members`` has the columns of SHARED, GROUP.  Signatures pass in order, so a task holds no
+    more than the first group of one of them.
+    """
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = [*SHARED, *GROUP]
+        seen = np.zeros((len(names), 0), np.int64)
+        for batch in batches:
+            columns = np.concatenate([seen, [batch[c].to_numpy() for c in names]], axis=1)
+            signature, node = columns[0], columns[len(SHARED)]
+            begins = np.append(True, signature[1:] != signature[:-1])
+            first = np.flatnonzero(begins)[np.cumsum(begins) - 1]
+            met = np.flatnonzero(~begins & np.append(True, node[1:] != node[:-1]))
+            met = met[met >= seen.shape[1]]
+            rows = (*columns[:, met], *columns[len(SHARED) :, first[met]])
+            yield pa.record_batch([pa.array(c) for c in rows], [*names, *FIRST])
+            seen = columns[:, [first[-1], len(first) - 1]]
+
+    ordered = members.select(*[F.col(c).cast("long") for c in (*SHARED, *GROUP)])
+    ordered = ordered.repartition("signature").sortWithinPartitions("signature", "node")
+    return ordered.mapInArrow(meet, ", ".join(f"{c} long" for c in (*SHARED, *GROUP, *FIRST)))
+
+
+def _sharing_enough(pairs: DataFrame) -> DataFrame:
+    """Pairs ``u, v`` of groups that share as many signatures of one band (``times``) as two similar sets must.
+
+    That is all that come together, but for one for each shingle that differs.
+    """
+    differ = f"(largest + first_largest) * {100 - SIMILARITY} div {100 + SIMILARITY}"
+    near = f"100 * largest >= {SIMILARITY} * first_smallest AND 100 * first_largest >= {SIMILARITY} * smallest"
+    needed = F.min(F.expr(f"greatest(together, first_together) - {differ}"))
+    counted = pairs.where(near).groupBy("first", "node", "band").agg(needed.alias("needed"), F.sum("times").alias("times"))
+    return counted.where("times >= needed").select(F.col("first").alias("u"), F.col("node").alias("v")).distinct()
+
+
+def _merged(met: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of shared signatures, linked groups taken as one: it is as small and as large as any set in it."""
+    first = F.struct(*[F.col(f).alias(g) for f, g in zip(FIRST, GROUP)])
+    sides = met.select(*SHARED, F.explode(F.array(F.struct(*GROUP), first)).alias("group")).select(*SHARED, "group.*")
+    named = sides.join(connected_components(links).withColumnRenamed("node", "known"), F.col("node") == F.col("known"), "left")
+    return named.groupBy(*SHARED, F.coalesce("component", "node").alias("node")).agg(
+        F.min("smallest").alias("smallest"), F.max("largest").alias("largest"), F.min("together").alias("together")
+    )
+
 
-    A pair stays only if its sizes allow similarity and it shares as many signatures as two
-    similar sets must: all that come together, but for one for each element that differs.
+def _remaining_pairs(met: DataFrame) -> DataFrame:
+    """Links between any groups under one signature that share enough.
+
+    Signatures with the same groups are taken together before their pairs are listed.  Where a
+    signature has more than PAIRED_GROUPS, all are linked with the first, whatever they share.
     """
+    crowded = met.groupBy("signature").agg(F.count("*").alias("n")).where(F.col("n") >= PAIRED_GROUPS).select("signature")
+    crowded = materialise(crowded, "crowded-signatures")
+    stars = met.join(crowded, "signature", "left_semi").select(F.col("first").alias("u"), F.col("node").alias("v"))
+    first = F.min(F.struct(*[F.col(f).alias(g) for f, g in zip(FIRST, GROUP)]))
+    groups = F.concat(F.array(first), F.array_sort(F.collect_list(F.struct(*GROUP))))
+    lists = met.join(crowded, "signature", "left_anti").groupBy(*SHARED).agg(groups.alias("groups"))
+    alike = lists.groupBy("band", "groups").agg(F.count("*").alias("times"))
+    paired = alike.select("band", "times", "groups", F.posexplode("groups").alias("place", "a")).select(
+        "band", "times", "a", F.explode(F.slice("groups", F.col("place") + 2, F.lit(PAIRED_GROUPS))).alias("b")
+    )
+    columns = [F.col(f"a.{g}").alias(f) for f, g in zip(FIRST, GROUP)]
+    return stars.unionByName(_sharing_enough(paired.select("band", "times", *columns, "b.*")))
 
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = list(batches)
-        if not received:
-            return
-        table = pa.Table.from_batches(received)
-        columns = [table[c].to_numpy() for c in ("signature", "set_id", "size", "together")]
-        order = np.lexsort(columns[1::-1])
-        signature, name, size, together = (c[order] for c in columns)
-        new = np.r_[True, (signature[1:] != signature[:-1]) | (name[1:] != name[:-1])]
-        signature, name, size, together = (c[new] for c in (signature, name, size, together))
-        starts = np.flatnonzero(np.r_[True, signature[1:] != signature[:-1]])
-        members = np.diff(np.r_[starts, len(signature)])
-        first, crowded = np.repeat(starts, members), np.repeat(members, members) > PAIRED_SETS
-        later = np.flatnonzero(np.arange(len(signature)) > first)
-        stars, later = later[crowded[later]], later[~crowded[later]]
-        pairs = [(name[first[stars]], name[stars], np.zeros(len(stars), np.int64))]
-        step = 1
-        while len(later):
-            earlier = later - step
-            near = 100 * np.minimum(size[later], size[earlier]) >= SIMILARITY * np.maximum(size[later], size[earlier])
-            a, b = earlier[near], later[near]
-            differ = (size[a].astype(np.int64) + size[b]) * (100 - SIMILARITY) // (100 + SIMILARITY)
-            pairs.append((name[a], name[b], np.maximum(together[a], together[b]) - differ))
-            step += 1
-            later = later[later - step >= first[later]]
-        found = pa.table([pa.array(np.concatenate(column)) for column in zip(*pairs)], ["a", "b", "least"])
-        # A star, with nothing to reach, counts as sharing enough.
-        counted = found.group_by(["a", "b"]).aggregate([("least", "min"), ("least", "max"), ("least", "count")])
-        yield from counted.rename_columns(["a", "b", "low", "high", "shared"]).to_batches()
-
-    counted = signed.repartition("signature").mapInArrow(pair, "a long, b long, low long, high long, shared long")
-    total = counted.groupBy("a", "b").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("shared").alias("shared"))
-    return total.where("low <= 0 OR shared >= high").select("a", "b")
+
+def candidates(signed: DataFrame) -> DataFrame:
+    """Links ``u, v`` that connect any two sets which may be similar.
+
+    Near copies share most signatures with the first of them, so they are linked with it and
+    merged before pairs are listed, and no list grows with the square of their number.
+    """
+    members = signed.select(
+        *SHARED, F.col("set_id").alias("node"), F.col("size").alias("smallest"), F.col("size").alias("largest"), "together"
+    )
+    found = []
+    for _ in range(MERGING_ROUNDS):
+        met = materialise(meetings(members), "shared-signatures")
+        found.append(materialise(_sharing_enough(met.withColumn("times", F.lit(1))), "candidate-links"))
+        members = _merged(met, found[-1])
+    found.append(_remaining_pairs(materialise(meetings(members), "shared-signatures")))
+    return reduce(DataFrame.unionByName, found)
 
 
 def _are_similar(shared: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -270,8 +324,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     """
     described = materialise(shingle_sets(docs), "shingle-sets")
     signed = signatures(docs, common_shingles(docs, described.count()))
-    pairs = candidates(signed).select(F.col("a").alias("u"), F.col("b").alias("v"))
-    clusters = materialise(connected_components(pairs), "similar-clusters")
+    clusters = materialise(connected_components(candidates(signed)), "similar-clusters")
     sets = materialise(elements_of(docs, clusters.select("node")), "similar-sets")
     groups = connected_components(cluster_links(clusters, sets)).select(F.col("node").alias("set_id"), "component")
     grouped = described.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))

@@ -37,6 +37,8 @@ COMMON_ONE_IN = 1000
 PARTITION_ELEMENTS = 2.0
 #: How often near copies are merged before the pairs that are left are listed.
 MERGING_ROUNDS = 2
+#: What part of the signatures that similar sets share is enough to merge groups, which are compared exactly later.
+MERGED_ONE_IN = 3
 #: From so many different groups on, a signature's groups are compared in blocks, not listed in pairs.
 PAIRED_GROUPS = 40
 SHARED = ["signature", "band"]
@@ -180,28 +182,45 @@ def meetings(members: DataFrame) -> DataFrame:
     return ordered.mapInArrow(meet, ", ".join(f"{c} long" for c in (*SHARED, *GROUP, *FIRST)))
 
 
-def _sharing_enough(pairs: DataFrame) -> DataFrame:
+def _sharing_enough(pairs: DataFrame, one_in: int = 1) -> DataFrame:
     """Pairs ``u, v`` of groups that share as many signatures of one band (``times``) as two similar sets must.
 
-    That is all that come together, but for one for each shingle that differs.
+    That is all that come together, but for one for each shingle that differs.  With ``one_in``,
+    that part of them is enough.
     """
     differ = f"(largest + first_largest) * {100 - SIMILARITY} div {100 + SIMILARITY}"
     near = f"100 * largest >= {SIMILARITY} * first_smallest AND 100 * first_largest >= {SIMILARITY} * smallest"
     needed = F.min(F.expr(f"greatest(together, first_together) - {differ}"))
     counted = pairs.where(near).groupBy("first", "node", "band").agg(needed.alias("needed"), F.sum("times").alias("times"))
-    return counted.where("times >= needed").select(F.col("first").alias("u"), F.col("node").alias("v")).distinct()
+    return counted.where(F.col("times") * one_in >= F.col("needed")).select(F.col("first").alias("u"), F.col("node").alias("v")).distinct()
+
+
+def _members(met: DataFrame) -> DataFrame:
+    """Both sides of every meeting."""
+    first = F.struct(*[F.col(f).alias(g) for f, g in zip(FIRST, GROUP)])
+    return met.select(*SHARED, F.explode(F.array(F.struct(*GROUP), first)).alias("group")).select(*SHARED, "group.*")
 
 
 def _merged(met: DataFrame, links: DataFrame) -> DataFrame:
     """Members of shared signatures, linked groups taken as one: it is as small and as large as any set in it."""
-    first = F.struct(*[F.col(f).alias(g) for f, g in zip(FIRST, GROUP)])
-    sides = met.select(*SHARED, F.explode(F.array(F.struct(*GROUP), first)).alias("group")).select(*SHARED, "group.*")
-    named = sides.join(connected_components(links).withColumnRenamed("node", "known"), F.col("node") == F.col("known"), "left")
+    groups = connected_components(links).withColumnRenamed("node", "known")
+    named = _members(met).join(groups, F.col("node") == F.col("known"), "left")
     return named.groupBy(*SHARED, F.coalesce("component", "node").alias("node")).agg(
         F.min("smallest").alias("smallest"), F.max("largest").alias("largest"), F.min("together").alias("together")
     )
 
 
+def _promising(met: DataFrame) -> DataFrame:
+    """Members that share as many signatures with any others as they would have to share with one similar set.
+
+    A similar set is at most a third larger, which bounds in how many shingles it differs.
+    """
+    differ = F.expr(f"largest * {100 - SIMILARITY} div {SIMILARITY}")
+    members = _members(met)
+    counted = members.groupBy("node", "band").agg(F.count("*").alias("times"), F.min(F.col("together") - differ).alias("needed"))
+    return members.join(counted.where("times >= needed").select("node", "band"), ["node", "band"]).distinct()
+
+
 def _remaining_pairs(met: DataFrame) -> DataFrame:
     """Links between any groups under one signature that share enough.
 
@@ -226,7 +245,8 @@ def candidates(signed: DataFrame) -> DataFrame:
     """Links ``u, v`` that connect any two sets which may be similar.
 
     Near copies share most signatures with the first of them, so they are linked with it and
-    merged before pairs are listed, and no list grows with the square of their number.
+    merged, and texts that share too little with all others are left out.  Only then are pairs
+    listed, so that no list grows with the square of a group.
     """
     members = signed.select(
         *SHARED, F.col("set_id").alias("node"), F.col("size").alias("smallest"), F.col("size").alias("largest"), "together"
@@ -234,8 +254,9 @@ def candidates(signed: DataFrame) -> DataFrame:
     found = []
     for _ in range(MERGING_ROUNDS):
         met = materialise(meetings(members), "shared-signatures")
-        found.append(materialise(_sharing_enough(met.withColumn("times", F.lit(1))), "candidate-links"))
+        found.append(materialise(_sharing_enough(met.withColumn("times", F.lit(1)), MERGED_ONE_IN), "candidate-links"))
         members = _merged(met, found[-1])
+    members = _promising(materialise(meetings(members), "shared-signatures"))
     found.append(_remaining_pairs(materialise(meetings(members), "shared-signatures")))
     return reduce(DataFrame.unionByName, found)
 

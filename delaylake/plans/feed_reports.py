@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylake.operators import alerts, envelopes, feeds, graph, inspection, tracking, trips, vehicles
+from delaylake.operators import alerts, envelopes, feeds, graph, hotspots, inspection, tracking, trips, vehicles
 from delaylake.session import fresh_location
 from delaylake.sources import tables
 from delaylake.sources.feed_decoder import decode_feed_payloads
@@ -143,6 +143,16 @@ def vehicle_position_gaps(spark: SparkSession, root: str) -> DataFrame:
     return tracking.vehicle_position_gaps(tables.tracked_feeds(spark, root))
 
 
+def delay_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """Mean delay of passing trips per map cell."""
+    return hotspots.delay_hotspots(tables.tracked_feeds(spark, root))
+
+
+def vehicle_bunching(spark: SparkSession, root: str) -> DataFrame:
+    """Episodes in which two vehicles of one route ran bunched together."""
+    return hotspots.vehicle_bunching(tables.tracked_feeds(spark, root))
+
+
 def layer_counts(spark: SparkSession, root: str) -> DataFrame:
     return inspection.layer_counts(
         tables.decoded_feeds(spark, root), tables.bronze_lines(spark, root), tables.stop_delays(spark, root)

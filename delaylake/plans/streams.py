@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from delaylake import schemas
+from delaylake.operators.live_board import BOARD_SCHEMA
 from delaylake.plans.lake_jobs import stored_envelopes
 from delaylake.session import fresh_location
 from delaylake.sources.tables import read_parquet, read_silver
 from delaylake.streaming import jobs
 from delaylake.streaming.sources import stream_parquet_table
+from delaylake.streaming.versions import read_published
 
 
 def silver_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -37,7 +39,15 @@ def streaming_route_metrics(spark: SparkSession, root: str) -> DataFrame:
     silver = stream_parquet_table(spark, root, "stop_delays", schemas.SILVER)
     out, ck = fresh_location(spark, "route-metrics-stream"), fresh_location(spark, "route-metrics-checkpoint")
     jobs.start_route_metrics_stream(silver, out, ck, available_now=True).awaitTermination()
-    return read_parquet(spark, out, jobs.ROUTE_METRICS_STREAM_SCHEMA)
+    return read_published(spark, out, jobs.ROUTE_METRICS_STREAM_SCHEMA)
+
+
+def live_trip_board(spark: SparkSession, root: str) -> DataFrame:
+    """Next stop, expected arrival, delay and last position of every trip, after all polls have streamed in."""
+    polls = stream_parquet_table(spark, root, "tracked_feeds", schemas.DECODED_FEED)
+    out, ck = fresh_location(spark, "trip-board"), fresh_location(spark, "trip-board-checkpoint")
+    jobs.start_trip_board(polls, out, ck, available_now=True).awaitTermination()
+    return read_published(spark, out, BOARD_SCHEMA)
 
 
 def windowed_route_delays_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@
   adds nothing twice and each batch reads only its own days of either store.
 * :func:`start_route_metrics_stream`: the gold measures kept up to date in the
   query's state store; the complete table is published after every batch.
+* :func:`start_trip_board`: next stop, delay and position of every trip, kept and published likewise.
 * :func:`start_windowed_delays`: mean arrival delay per route in event-time
   windows; rows later than the watermark are dropped.
 """
@@ -22,10 +23,12 @@ from pyspark.sql.streaming import StreamingQuery
 from delaylake.functions.columns import path_date, path_feed_type
 from delaylake.functions.measures import delay_measures
 from delaylake.operators.envelopes import build_envelopes
+from delaylake.operators.live_board import trip_board
 from delaylake.operators.silver import silver_by_path_date
 from delaylake.sinks.lake import path_exists, write_bronze
 from delaylake.sources.bronze import parse_envelopes
 from delaylake.sources.feed_decoder import decode_feed_payloads
+from delaylake.streaming.versions import publish
 
 MALFORMED_METRICS = "malformed_lines"
 
@@ -118,16 +121,23 @@ def start_bronze_stream(payloads: DataFrame, bronze_root: str, quarantine_root:
     return _trigger(writer, available_now, interval).start()
 
 
+def _start_published(table: DataFrame, output: str, checkpoint: str, available_now: bool, interval: str | None) -> StreamingQuery:
+    """Publish the complete table after every batch; readers always find a whole version."""
+    writer = table.writeStream.outputMode("complete").foreachBatch(lambda batch, batch_id: publish(batch, output, batch_id))
+    return _trigger(writer.option("checkpointLocation", checkpoint), available_now, interval).start()
+
+
+def start_trip_board(decoded: DataFrame, output: str, checkpoint: str, available_now: bool = False,
+                     interval: str | None = None) -> StreamingQuery:
+    """Keep the board of all trips up to date as polls arrive, in any order; publish it per batch."""
+    return _start_published(trip_board(decoded), output, checkpoint, available_now, interval)
+
+
 def start_route_metrics_stream(silver: DataFrame, output: str, checkpoint: str, available_now: bool = False,
                                interval: str | None = None) -> StreamingQuery:
     """Keep route metrics over every silver row seen so far; publish the complete table per batch."""
     metrics = silver.groupBy("route_id").agg(*delay_measures("arrival_delay"))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
-
-    writer = metrics.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
+    return _start_published(metrics, output, checkpoint, available_now, interval)
 
 
 def windowed_delays(silver: DataFrame, window: str = "15 minutes", watermark: str = "1 hour") -> DataFrame:

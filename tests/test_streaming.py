@@ -7,11 +7,13 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from delaylake import schemas
 from delaylake.operators.envelopes import build_envelopes
+from delaylake.operators.live_board import BOARD_SCHEMA, TRIP_BOARD_SQL
 from delaylake.operators.metrics import route_metrics
 from delaylake.plans.lake_jobs import stored_envelopes
 from delaylake.session import fresh_location
@@ -20,7 +22,9 @@ from delaylake.sources.tables import read_parquet, read_silver
 from delaylake.streaming import jobs
 from delaylake.sinks.lake import write_bronze
 from delaylake.streaming.sources import stream_bronze_text, stream_parquet_table
+from delaylake.streaming.versions import publish, read_published
 from tests import bronze_reference as ref
+from tests.oracle import assert_same_rows
 from tests.test_edge_feed import edge_feed
 
 
@@ -80,7 +84,7 @@ def test_route_metrics_stream_matches_batch_after_restarts(spark, sf001):
         reveal([f], inbox)
         silver = stream_parquet_table(spark, inbox, "stop_delays", schemas.SILVER)
         jobs.start_route_metrics_stream(silver, out, ck, available_now=True).awaitTermination()
-    got = {r.route_id: tuple(r)[1:] for r in read_parquet(spark, out, jobs.ROUTE_METRICS_STREAM_SCHEMA).collect()}
+    got = {r.route_id: tuple(r)[1:] for r in read_published(spark, out, jobs.ROUTE_METRICS_STREAM_SCHEMA).collect()}
     batch = route_metrics(spark.read.parquet(os.path.join(sf001, "stop_delays.parquet"))).drop("calculated_at")
     want = {r.route_id: tuple(r)[1:] for r in batch.collect()}
     assert got.keys() == want.keys()
@@ -89,6 +93,27 @@ def test_route_metrics_stream_matches_batch_after_restarts(spark, sf001):
             assert (a is None and b is None) or abs(a - b) <= 1e-9 * max(1.0, abs(b)), k
 
 
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_trip_board_is_the_same_for_late_polls_and_restarts(spark, request, scale):
+    root = request.getfixturevalue(scale)
+    files, inbox = staged(os.path.join(root, "tracked_feeds.parquet"), "tracked_feeds", 5)
+    out, ck = fresh_location(spark, "t-board"), fresh_location(spark, "t-board-ck")
+    # The newest polls come first, older ones in later runs, one file a batch.
+    for group in (files[3:], files[:1], files[1:3]):
+        reveal(group, inbox)
+        polls = stream_parquet_table(spark, inbox, "tracked_feeds", schemas.DECODED_FEED, max_files_per_trigger=1)
+        jobs.start_trip_board(polls, out, ck, available_now=True).awaitTermination()
+    assert_same_rows(read_published(spark, out, BOARD_SCHEMA), root, TRIP_BOARD_SQL)
+
+
+def test_readers_get_the_newest_whole_version(spark):
+    root = fresh_location(spark, "t-versions")
+    for batch, size in ((0, 3), (1, 5), (1, 5)):
+        publish(spark.range(size), root, batch)
+    spark.range(9).write.parquet(f"{root}/versions/000000000002-unfinished")
+    assert read_published(spark, root, "id long").count() == 5
+
+
 def test_bronze_stream_stores_each_file_once(spark, sf001):
     files, inbox = staged(os.path.join(sf001, "feed_payloads.parquet"), "feed_payloads", 3)
     out = fresh_location(spark, "t-bronze-stream")

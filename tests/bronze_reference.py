@@ -54,12 +54,13 @@ def read_envelope(obj):
     records = None
     if ents is None:
         records = None
-    elif not isinstance(ents, list) or any(e is not None and not isinstance(e, dict) for e in ents):
+    elif not isinstance(ents, list):
         bad = True
     else:
         records = []
         for e in ents:
-            if e is None:
+            if not isinstance(e, dict):
+                bad |= e is not None
                 records.append(None)
                 continue
             rec = {}

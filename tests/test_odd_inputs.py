@@ -25,6 +25,8 @@ def test_only_one_whole_json_object_counts(spark):
         '{"a": 1} {"b": 2}': False,
         '{"a": 1}, {"b": 2}': False,
         '{"a": 1} junk}': False,
+        '{"a": 1}] junk': False,
+        '{"a": 1}, "b": 2': False,
         "{'a': 1}": False,
         '{"a": 1': False,
         "[1]": False,

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylake.operators import alerts, envelopes, feeds, graph, hotspots, inspection, tracking, trips, vehicles
+from delaylake.operators import alerts, envelopes, feeds, graph, hotspots, inspection, stop_order, tracking, trips, vehicles
 from delaylake.session import fresh_location
 from delaylake.sources import tables
 from delaylake.sources.feed_decoder import decode_feed_payloads
@@ -153,6 +153,11 @@ def vehicle_bunching(spark: SparkSession, root: str) -> DataFrame:
     return hotspots.vehicle_bunching(tables.tracked_feeds(spark, root))
 
 
+def route_stop_order(spark: SparkSession, root: str) -> DataFrame:
+    """Running order of every line's stops, merged from its trips' partial lists."""
+    return stop_order.route_stop_order(tables.decoded_feeds(spark, root))
+
+
 def layer_counts(spark: SparkSession, root: str) -> DataFrame:
     return inspection.layer_counts(
         tables.decoded_feeds(spark, root), tables.bronze_lines(spark, root), tables.stop_delays(spark, root)

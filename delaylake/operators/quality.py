@@ -3,6 +3,8 @@ exact duplicates, outliers, coverage and vehicle assignment checks."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from delaylake.functions.columns import epoch_seconds, parse_iso_instant
 from delaylake.functions.lineage import materialise
 from delaylake.schemas import SILVER_COLUMNS
 
+log = logging.getLogger(__name__)
+
 
 def silver_quality_profile(silver: DataFrame) -> DataFrame:
     """Per date: rows with missing or defaulted fields, and exact duplicate rows.
@@ -217,3 +221,9 @@ ORDER BY ingested_at NULLS FIRST, trip_id NULLS FIRST, stop_id NULLS FIRST, feed
          "timestamp" NULLS FIRST, processed_at NULLS FIRST, partition_date NULLS FIRST
 LIMIT 5
 """
+
+
+def gold_preview(gold: DataFrame, rows: int = 20) -> DataFrame:
+    """The first rows of gold in order of route, NULL first; logs its schema and its number of routes."""
+    log.info("gold: %d routes; %s", gold.count(), gold.schema.simpleString())
+    return gold.orderBy(F.asc_nulls_first("route_id")).limit(rows)

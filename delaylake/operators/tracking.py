@@ -31,11 +31,10 @@ def with_runs(rows: DataFrame, second: str) -> DataFrame:
     return rows.withColumn("breaks", breaks).withColumn("run", F.coalesce(F.sum("breaks").over(so_far), F.lit(0))).drop("breaks")
 
 
-def stop_arrival_accuracy(decoded: DataFrame) -> DataFrame:
-    """Error of arrival predictions by route and by how far ahead they were made.
+def arrival_predictions(decoded: DataFrame) -> DataFrame:
+    """Predicted arrival at every stop by run and poll, the run's route with it.
 
-    The last prediction before a vehicle passes a stop stands for its arrival; stops
-    where nobody saw it pass are left out.  Leads count in steps of five minutes.
+    ``last`` is the last prediction made before the vehicle had passed the stop.
     """
     rows = stop_updates(decoded).select(
         "agency", "trip_id", "route_id", "captured_at", epoch_seconds("captured_at").alias("poll"),
@@ -48,7 +47,24 @@ def stop_arrival_accuracy(decoded: DataFrame) -> DataFrame:
     runs = with_runs(per_poll, "poll").withColumn("route_id", F.min("route_id").over(Window.partitionBy(*RUN)))
     at_stop = Window.partitionBy(*RUN, "stop_id")
     last = F.max_by(F.struct("captured_at", "poll", "arrival"), "captured_at").over(at_stop)
-    judged = runs.where("arrival >= poll").withColumn("last", last).where(
+    return runs.where("arrival >= poll").withColumn("last", last)
+
+
+def stop_outcomes(decoded: DataFrame) -> DataFrame:
+    """When each run arrived at each stop (``outcome``); stops where nobody saw it pass are left out."""
+    judged = arrival_predictions(decoded).where(
+        (F.col("captured_at") == F.col("last.captured_at")) & (F.col("arrival") - F.col("poll") <= PASSED_WITHIN_SECONDS)
+    )
+    return judged.select(*RUN, "route_id", "stop_id", F.col("arrival").alias("outcome"))
+
+
+def stop_arrival_accuracy(decoded: DataFrame) -> DataFrame:
+    """Error of arrival predictions by route and by how far ahead they were made.
+
+    The last prediction before a vehicle passes a stop stands for its arrival; stops
+    where nobody saw it pass are left out.  Leads count in steps of five minutes.
+    """
+    judged = arrival_predictions(decoded).where(
         (F.col("captured_at") < F.col("last.captured_at"))
         & (F.col("last.arrival") - F.col("last.poll") <= PASSED_WITHIN_SECONDS)
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylake.operators import alerts, envelopes, feeds, graph, hotspots, inspection, stop_order, tracking, trips, vehicles
+from delaylake.operators import alerts, envelopes, feeds, graph, hotspots, inspection, stop_order, stop_places, tracking, trips, vehicles
 from delaylake.session import fresh_location
 from delaylake.sources import tables
 from delaylake.sources.feed_decoder import decode_feed_payloads
@@ -158,6 +158,11 @@ def route_stop_order(spark: SparkSession, root: str) -> DataFrame:
     return stop_order.route_stop_order(tables.decoded_feeds(spark, root))
 
 
+def stop_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Places of each route's stops, from where vehicles were as they arrived."""
+    return stop_places.stop_locations(tables.tracked_feeds(spark, root))
+
+
 def layer_counts(spark: SparkSession, root: str) -> DataFrame:
     return inspection.layer_counts(
         tables.decoded_feeds(spark, root), tables.bronze_lines(spark, root), tables.stop_delays(spark, root)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from delaylake.operators import distribution, latest, metrics, quality, rankings
+from delaylake.operators import distribution, latest, metrics, quality, rankings, regimes
 from delaylake.sources.tables import stop_delays
 
 
@@ -122,3 +122,13 @@ def route_metrics_latest(spark: SparkSession, root: str) -> DataFrame:
 
 def trip_delay_summary(spark: SparkSession, root: str) -> DataFrame:
     return latest.trip_delay_summary(stop_delays(spark, root))
+
+
+def delay_regime_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Since when each route has run at its present lateness."""
+    return regimes.delay_regime_changes(stop_delays(spark, root))
+
+
+def gold_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The first twenty rows of gold by route; its columns and number of routes go to the log."""
+    return quality.gold_preview(metrics.route_metrics(stop_delays(spark, root)))

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from delaylake.operators import alerts, feeds, hotspots, inspection, tracking, trips, vehicles
+from delaylake.operators import alerts, feeds, hotspots, inspection, stop_places, tracking, trips, vehicles
 from delaylake.operators import envelopes as envelopes_sql
 from delaylake.plans import feed_reports as fr
 from tests.oracle import assert_same_rows
@@ -32,6 +32,7 @@ CASES = [
     (fr.vehicle_position_gaps, tracking.VEHICLE_POSITION_GAPS_SQL),
     (fr.delay_hotspots, hotspots.DELAY_HOTSPOTS_SQL),
     (fr.vehicle_bunching, hotspots.VEHICLE_BUNCHING_SQL),
+    (fr.stop_locations, stop_places.STOP_LOCATIONS_SQL),
     (fr.duplicate_payloads, feeds.DUPLICATE_PAYLOADS_SQL),
 ]
 

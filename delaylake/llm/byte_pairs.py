@@ -97,10 +97,10 @@ def encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about BATCH_BYTES of text, so that memory stays bounded."""
+def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about ``size`` bytes of text, so that memory stays bounded."""
     for batch in batches:
         texts = batch.column(batch.schema.get_field_index(column))
-        rows = max(1, int(len(texts) * BATCH_BYTES / max(texts.nbytes, BATCH_BYTES)))
+        rows = max(1, int(len(texts) * size / max(texts.nbytes, size)))
         for low in range(0, len(texts), rows):
             yield batch.slice(low, rows)

@@ -23,6 +23,13 @@ def _text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def _plain(text: Column) -> Column:
+    """The text with a space inside each turn mark, so that no text can begin or end a turn."""
+    for mark in (TURN_START, TURN_END):
+        text = F.replace(text, F.lit(mark), F.lit(f"< {mark[1:]}"))
+    return text
+
+
 def _turn_hash() -> Column:
     """Two independent 64-bit hashes of who says what."""
     return F.struct(F.xxhash64(_role(), _text()).alias("a"), F.xxhash64(_text(), F.lit(1), _role()).alias("b"))
@@ -63,13 +70,14 @@ def render_conversations(turns: DataFrame) -> DataFrame:
 
     Turns come in the order of ``turn``, null last, then by content; a turn that is logged
     twice under one number counts once.  A null role is the user's, a null text is empty,
-    null ids form one conversation, and an empty table stays empty.
+    null ids form one conversation, and an empty table stays empty.  Turn marks inside roles
+    and texts, and line ends inside roles, become plain text.
     """
     kept = maximal_conversations(turns).withColumnRenamed("conv_id", "kept_id")
     said = F.struct(F.coalesce("turn", F.lit(2**62)).alias("turn"), _turn_hash().alias("said"), _role().alias("role"), _text().alias("text"))
     rendered = F.transform(
         F.array_sort(F.collect_set("said")),
-        lambda t: F.concat(F.lit(TURN_START), t.role, F.lit("\n"), t.text, F.lit(TURN_END + "\n")),
+        lambda t: F.concat(F.lit(TURN_START), _plain(F.translate(t.role, "\n", " ")), F.lit("\n"), _plain(t.text), F.lit(TURN_END + "\n")),
     )
     return (
         turns.select("conv_id", said.alias("said"))

@@ -4,8 +4,8 @@
   file sink commits each batch in its own log, so every line is processed exactly
   once across stops and restarts; malformed lines are counted per batch.
 * :func:`start_bronze_stream`: landed payloads to bronze envelopes.  Each batch is
-  decoded in its tasks; polls already stored are skipped and undecodable files go
-  to a quarantine partitioned by capture day, so replaying a batch after a failure
+  decoded in its tasks; polls already stored are skipped, and files that don't decode
+  or name no capture time go to a quarantine partitioned by capture day, so replaying a batch after a failure
   adds nothing twice and each batch reads only its own days of either store.
 * :func:`start_route_metrics_stream`: the gold measures kept up to date in the
   query's state store; the complete table is published after every batch.
@@ -36,6 +36,8 @@ ROUTE_METRICS_STREAM_SCHEMA = (
     "route_id STRING, avg_arrival_delay DOUBLE, max_arrival_delay INT, min_arrival_delay INT, "
     "delay_variability DOUBLE, total_records BIGINT"
 )
+#: Why a payload that decodes can't be filed: its path names no capture time.
+NO_CAPTURE_TIME = "no capture time in the path"
 QUARANTINE_SCHEMA = "path STRING, decode_error STRING, batch_id BIGINT, day DATE"
 WINDOWED_DELAYS_SCHEMA = (
     "window_start TIMESTAMP, window_end TIMESTAMP, route_id STRING, avg_arrival_delay DOUBLE, records BIGINT"
@@ -89,21 +91,28 @@ def malformed_per_batch(query: StreamingQuery) -> list[dict]:
     return out
 
 
+def start_file_log(files: DataFrame, output: str, checkpoint: str, available_now: bool = False,
+                   interval: str | None = None) -> StreamingQuery:
+    """Append every newly landed file to Parquet, exactly once."""
+    writer = files.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start(output)
+
+
 def _store_batch(bronze_root: str, quarantine_root: str):
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         decoded = decode_feed_payloads(batch).persist()
         try:
             write_bronze(spark, build_envelopes(decoded, dedupe=False), bronze_root)
-            failed = decoded.where(F.col("decode_error").isNotNull()).select(
+            reason = F.coalesce("decode_error", F.when(F.col("captured_at").isNull(), NO_CAPTURE_TIME))
+            failed = decoded.withColumn("decode_error", reason).where(F.col("decode_error").isNotNull()).select(
                 "path", "decode_error", F.lit(batch_id).alias("batch_id"), path_date("path").alias("day")
             )
             days = [r[0] for r in failed.select("day").distinct().collect()]
             if days and path_exists(spark, quarantine_root):
                 # Only the quarantine folders of this batch's days are read.
-                seen = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_root).where(
-                    F.col("day").isin(days)
-                ).select(F.col("path").alias("q_path"))
+                of_days = F.col("day").isin([d for d in days if d]) | (F.col("day").isNull() if None in days else F.lit(False))
+                seen = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_root).where(of_days).select(F.col("path").alias("q_path"))
                 failed = failed.join(seen, F.col("path") == F.col("q_path"), "left_anti")
             failed.write.mode("append").partitionBy("day").parquet(quarantine_root)
         finally:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from delaylake.__main__ import _parser, run
 from delaylake.plans import mart_jobs
 from delaylake.session import fresh_location
+from delaylake.sources.bronze import read_bronze_text
 from delaylake.sources.payloads import read_landed_payloads
-from delaylake.sources.tables import feed_payloads
+from delaylake.sources.tables import feed_payloads, read_silver
 
 
 def land_payloads(root):
@@ -54,3 +55,26 @@ def test_stages_from_landed_files_to_the_mart(spark, sf001):
     direct = {r.route_id: (r.total_records, r.max_arrival_delay) for r in end_to_end.collect()}
     assert staged == direct
     assert feed_payloads(spark, sf001).count() == len(stored)
+
+
+def test_bronze_takes_in_only_new_files_and_silver_reads_plain_folders(spark, sf0001):
+    landing, lake = land_payloads(sf0001) + "/landing", fresh_location(spark, "launcher-progress")
+    bronze = f"{lake}/bronze"
+    command = args("bronze", "--landing", landing, "--bronze", bronze, "--progress", f"{lake}/progress", "--quarantine", f"{lake}/unreadable")
+    stored = pq.read_table(os.path.join(sf0001, "feed_payloads.parquet")).num_rows
+    assert run(spark, command)["files"] == stored
+    assert run(spark, command)["files"] == 0
+
+    # The same envelopes as one file per poll in plain dated folders.
+    plain = tempfile.mkdtemp(prefix="plain-bronze-")
+    for i, line in enumerate(read_bronze_text(spark, bronze).collect()):
+        folder = os.path.join(plain, line.agency, line.feed_type, line.partition_date.isoformat())
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, f"{i}.json"), "w") as f:
+            f.write(line.value)
+    dates = ["--agency", "NORTHVALE", "--first", "2026-03-01", "--last", "2026-03-16"]
+    run(spark, args("silver", "--bronze", bronze, "--silver", f"{lake}/silver", *dates))
+    run(spark, args("silver", "--bronze", plain, "--silver", f"{lake}/plain-silver", *dates, "--plain-folders"))
+    both = [read_silver(spark, f"{lake}/{name}").drop("processed_at") for name in ("silver", "plain-silver")]
+    assert both[0].count() == both[1].count() > 0
+    assert both[0].exceptAll(both[1]).isEmpty()

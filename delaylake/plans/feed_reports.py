@@ -8,7 +8,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delaylake.operators import alerts, envelopes, feeds, graph, hotspots, inspection, stop_order, stop_places, tracking, trips, vehicles
+from delaylake.operators import (
+    alerts,
+    envelopes,
+    feeds,
+    graph,
+    hotspots,
+    inspection,
+    stop_order,
+    stop_places,
+    timetable,
+    tracking,
+    trips,
+    vehicles,
+)
 from delaylake.session import fresh_location
 from delaylake.sources import tables
 from delaylake.sources.feed_decoder import decode_feed_payloads
@@ -138,6 +151,21 @@ def stop_arrival_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return tracking.stop_arrival_accuracy(tables.tracked_feeds(spark, root))
 
 
+def segment_travel_times(spark: SparkSession, root: str) -> DataFrame:
+    """Travel times between neighbouring stops by route and hour of day."""
+    return timetable.segment_travel_times(tables.tracked_feeds(spark, root))
+
+
+def planned_timetable(spark: SparkSession, root: str) -> DataFrame:
+    """Planned arrivals of every trip, worked out from predictions and delays."""
+    return timetable.planned_timetable(tables.tracked_feeds(spark, root))
+
+
+def missed_connections(spark: SparkSession, root: str) -> DataFrame:
+    """Planned changes between routes at each stop, and how many were missed."""
+    return timetable.missed_connections(tables.tracked_feeds(spark, root))
+
+
 def vehicle_position_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Vehicles silent for over ten minutes while their trip still received updates."""
     return tracking.vehicle_position_gaps(tables.tracked_feeds(spark, root))

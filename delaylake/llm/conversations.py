@@ -35,34 +35,42 @@ def _turn_hash() -> Column:
     return F.struct(F.xxhash64(_role(), _text()).alias("a"), F.xxhash64(_text(), F.lit(1), _role()).alias("b"))
 
 
+def _alone() -> Column:
+    """Tells rows without a conversation apart, as each is a conversation of its own."""
+    said = _turn_hash()
+    return F.when(F.col("conv_id").isNull(), F.concat_ws("/", "turn", said.a, said.b))
+
+
 def _xor(a: Column, b: Column) -> Column:
     return F.struct(a.a.bitwiseXOR(b.a).alias("a"), a.b.bitwiseXOR(b.b).alias("b"))
 
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
-    """Conversations that aren't a prefix of another: ``conv_id, n_turns, copies``.
+    """Conversations that aren't a prefix of another: ``conv_id, alone, n_turns, copies``.
 
     ``turns`` has ``conv_id, turn, role, text``.  Of equal conversations the one with the
-    smallest id stays, and ``copies`` says how many there were.
+    smallest id stays, and ``copies`` says how many there were.  Each different row without an
+    id is a conversation of its own, which ``alone`` identifies.
     """
-    hashed = turns.select("conv_id", "turn", _turn_hash().alias("said"))
+    hashed = turns.select("conv_id", _alone().alias("alone"), "turn", _turn_hash().alias("said"))
     ordered = F.array_sort(F.collect_set(F.struct(F.coalesce("turn", F.lit(2**62)).alias("turn"), "said")))
     # A prefix's hash combines its turns' hashes, each mixed with the turn's place.
     placed = F.transform(
         "turns", lambda t, i: F.struct(F.xxhash64(i, t.said.a, t.said.b).alias("a"), F.xxhash64(t.said.b, i, t.said.a).alias("b"))
     )
     none = F.struct(F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b"))
-    logs = hashed.groupBy("conv_id").agg(ordered.alias("turns")).select("conv_id", running(placed, none, _xor).alias("prefixes"))
+    logs = hashed.groupBy("conv_id", "alone").agg(ordered.alias("turns")).select("conv_id", "alone", running(placed, none, _xor).alias("prefixes"))
     logs = materialise(logs, "conversations")
+    named = F.struct(F.col("conv_id").isNull().alias("unnamed"), "conv_id", "alone")
     whole = (
-        logs.select("conv_id", F.element_at("prefixes", -1).alias("log"), F.size("prefixes").alias("n_turns"))
+        logs.select(named.alias("named"), F.element_at("prefixes", -1).alias("log"), F.size("prefixes").alias("n_turns"))
         .groupBy("log", "n_turns")
-        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
+        .agg(F.min("named").alias("named"), F.count("*").alias("copies"))
     )
     # A very common beginning becomes one row before it meets the whole conversations.
     shorter = F.slice("prefixes", 1, F.size("prefixes") - 1)
     prefixes = logs.select(F.posexplode(shorter).alias("place", "log")).select("log", (F.col("place") + 1).alias("n_turns")).distinct()
-    return whole.join(prefixes, ["log", "n_turns"], "left_anti").select("conv_id", "n_turns", "copies")
+    return whole.join(prefixes, ["log", "n_turns"], "left_anti").select("named.conv_id", "named.alone", "n_turns", "copies")
 
 
 def render_conversations(turns: DataFrame) -> DataFrame:
@@ -70,18 +78,19 @@ def render_conversations(turns: DataFrame) -> DataFrame:
 
     Turns come in the order of ``turn``, null last, then by content; a turn that is logged
     twice under one number counts once.  A null role is the user's, a null text is empty,
-    null ids form one conversation, and an empty table stays empty.  Turn marks inside roles
+    every row with a null id is a conversation of its own, and an empty table stays empty.  Turn marks inside roles
     and texts, and line ends inside roles, become plain text.
     """
-    kept = maximal_conversations(turns).withColumnRenamed("conv_id", "kept_id")
+    kept = maximal_conversations(turns).withColumnsRenamed({"conv_id": "kept_id", "alone": "kept_alone"})
     said = F.struct(F.coalesce("turn", F.lit(2**62)).alias("turn"), _turn_hash().alias("said"), _role().alias("role"), _text().alias("text"))
     rendered = F.transform(
         F.array_sort(F.collect_set("said")),
         lambda t: F.concat(F.lit(TURN_START), _plain(F.translate(t.role, "\n", " ")), F.lit("\n"), _plain(t.text), F.lit(TURN_END + "\n")),
     )
     return (
-        turns.select("conv_id", said.alias("said"))
-        .join(kept, F.col("conv_id").eqNullSafe(F.col("kept_id")))
-        .groupBy("conv_id", "n_turns", "copies")
+        turns.select("conv_id", _alone().alias("alone"), said.alias("said"))
+        .join(kept, F.col("conv_id").eqNullSafe(F.col("kept_id")) & F.col("alone").eqNullSafe(F.col("kept_alone")))
+        .groupBy("conv_id", "alone", "n_turns", "copies")
         .agg(F.array_join(rendered, "").alias("text"))
+        .drop("alone")
     )

@@ -18,7 +18,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -27,19 +26,16 @@ from pyspark.sql import functions as F
 
 from delaylake.functions.lineage import materialise
 from delaylake.llm.byte_pairs import END_OF_DOCUMENT, default_tokenizer, encoder, small_batches
+from delaylake.sources.storage import open_storage
 
 # Numbers of the zstandard seekable format.
 KEYS_MAGIC, SEEK_MAGIC, FOOTER_MAGIC, HAS_CHECKSUMS = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1, 0x80
 FOOTER = struct.Struct("<IBI")
 
 
-def _storage(path: str) -> tuple[pa.fs.FileSystem, str]:
-    return pa.fs.FileSystem.from_uri(path)
-
-
 class TokenFileWriter:
     def __init__(self, path: str, width: int) -> None:
-        storage, place = _storage(path)
+        storage, place = open_storage(path)
         self.out, self.width = storage.open_output_stream(place, compression=None), width
         self.frames, self.keys, self.packer = [], [], zstandard.ZstdCompressor(level=1)
 
@@ -68,7 +64,7 @@ def read_token_file(path: str, wanted: Iterable[int] | None = None) -> Iterator[
 
     Raises ``ValueError`` when a frame doesn't match its checksum.
     """
-    storage, place = _storage(path)
+    storage, place = open_storage(path)
     wanted = None if wanted is None else set(wanted)
     with storage.open_input_file(place) as source:
         size = source.size()
@@ -107,7 +103,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str | None =
         path, out, tokens = f"{folder}/{uuid.uuid4().hex}.zst", None, 0
         for batch in small_batches(batches):
             if out is None and len(batch):
-                storage, place = _storage(folder)
+                storage, place = open_storage(folder)
                 storage.create_dir(place, recursive=True)
                 out = TokenFileWriter(path, width)
             for key, text in zip(batch["doc_id"].to_pylist(), batch["text"]):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,9 +105,10 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def private_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text with surrogates in place of personal data.
 
-    The key comes from the session setting ``spark.delaylake.surrogateKey``.
+    The key comes from the session setting ``spark.delaylake.surrogateKey``.  Without it every
+    run draws a secret key of its own, so that nobody can test guesses against the surrogates.
     """
-    key = spark.conf.get("spark.delaylake.surrogateKey", "change-me")
+    key = spark.conf.get("spark.delaylake.surrogateKey", None) or token_hex(32)
     return surrogates.replace_personal_data(_table(spark, folder, "documents"), key)
 
 

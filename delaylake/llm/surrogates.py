@@ -88,13 +88,29 @@ def _surname(word: Column) -> Column:
     return F.concat(F.lit("surname:"), F.regexp_replace(word, r"(?<=\p{IsCyrillic})а$", ""))
 
 
+def _is_card(value: Column) -> Column:
+    return value.rlike(r"^\d") & (F.length(F.regexp_replace(value, r"\D", "")) > 12)
+
+
+def _is_number(value: Column) -> Column:
+    """Cards and phone numbers, not e-mail or IP addresses."""
+    return value.rlike(r"^[+(\d]") & ~value.contains("@") & ~value.rlike(f"^(?:{ADDRESS})$")
+
+
+def _plain(value: Column) -> Column:
+    """One spelling of a value: capitals in an address and separators in a number don't matter."""
+    groups = F.ltrim(F.regexp_replace(value, r"[^+\d]+", "-"), F.lit("-"))
+    number = F.when(_is_card(value), F.regexp_replace(value, r"\D", "")).otherwise(groups)
+    return F.when(value.contains("@"), F.lower(value)).when(_is_number(value), number).otherwise(value)
+
+
 def _parts(value: Column) -> Column:
     """What gets a surrogate of its own: a name's surname and given name, or else the whole value."""
     words = _name_words(value)
     gender = F.when(value.rlike(f"^(?:{WOMEN}) "), "woman:").otherwise("man:")
     surname = _surname(F.element_at(words, -1))
     name = F.when(F.size(words) > 2, F.array(surname, F.concat(gender, F.get(words, F.lit(1))))).otherwise(F.array(surname))
-    return F.when(_is_name(value), name).otherwise(F.array(value))
+    return F.when(_is_name(value), name).otherwise(F.array(_plain(value)))
 
 
 def _new_word(part: Column, key: str, attempt: Column) -> Column:
@@ -124,12 +140,11 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
     card = F.regexp_replace(_same_form(value, digest, F.lit(1)), r"\d$", "0")
     valid_card = F.regexp_replace(card, r"0$", ((10 - _check_sum(card)) % 10).cast("string"))
     prefix = F.length(F.regexp_extract(value, r"^(?:\+\d{1,3}(?=\D)|0|1(?=\D))", 0))
-    is_card = F.length(F.regexp_replace(value, r"\D", "")) > 12
     return (
         F.when(at > 0, F.concat(person, F.lit("@"), host, F.lit(".example")))
         .when(value.rlike(f"^(?:{ADDRESS})$"), F.array_join(octets, "."))
         .when(value.contains(":"), _new_word(value, key, attempt))
-        .when(value.rlike(r"^\d") & is_card, F.when(_check_sum(value) == 0, valid_card).otherwise(value))
+        .when(_is_card(value), F.when(_check_sum(value) == 0, valid_card).otherwise(value))
         .otherwise(_same_form(value, digest, prefix))
     )
 
@@ -168,7 +183,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` (``doc_id, text`` and more) as ``doc_id, text, n_replaced`` without the personal data.
 
     Finds e-mail and IP addresses, phone numbers, valid card numbers, names after a title, and
-    the surnames and given names of these people wherever else their text has them.  Texts
+    the surnames and given names of these people wherever else their text has them.  A number
+    spelled with other separators, or an address with other capitals, is the same one.  Texts
     without any stay as they are, null texts stay null, repeated rows are treated alike, and an
     empty table stays empty.
     """
@@ -185,13 +201,20 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     def new(part: Column) -> Column:
         return surrogate(part, key, F.coalesce(F.try_element_at(F.col("again"), part), F.lit(0)))
 
+    def spelled(value: Column, new: Column) -> Column:
+        """The surrogate's digits between the separators of a number; anything else as it is."""
+        digits = F.split(F.regexp_replace(new, r"\D", ""), "")
+        return F.when(_is_number(value), _interleaved(F.split(value, r"\d", -1), digits)).otherwise(new)
+
     def new_surname(word: Column) -> Column:
         return F.concat(F.substring_index(new(_surname(word)), ":", -1), F.regexp_extract(word, r"(?<=\p{IsCyrillic})а$", 0))
 
     def new_value(value: Column) -> Column:
         words = _name_words(value)
         given = F.when(F.size(words) > 2, F.substring_index(new(F.get(_parts(value), F.lit(1))), ":", -1))
-        return F.when(_is_name(value), F.concat_ws(" ", F.get(words, F.lit(0)), given, new_surname(F.element_at(words, -1)))).otherwise(new(value))
+        return F.when(_is_name(value), F.concat_ws(" ", F.get(words, F.lit(0)), given, new_surname(F.element_at(words, -1)))).otherwise(
+            spelled(value, new(_plain(value)))
+        )
 
     def known(word: Column) -> Column:
         return F.arrays_overlap("people", F.array(_surname(word), F.concat(F.lit("man:"), word), F.concat(F.lit("woman:"), word)))
@@ -203,10 +226,12 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     def words_of(part: Column) -> Column:
         return F.regexp_extract_all(part, F.lit(WORD), F.lit(0))
 
+    joined = joined.withColumn("new", F.transform("found", new_value))
+    unchanged = F.size(F.filter(F.zip_with("found", "new", lambda old, new: old == new), lambda same: same))
     between = F.split("text", ANY, -1)
     named = F.size("people") > 0
     without_mentions = F.transform(between, lambda part: _interleaved(F.split(part, WORD, -1), F.transform(words_of(part), new_mention)))
-    changed = _interleaved(F.when(named, without_mentions).otherwise(between), F.transform("found", new_value))
+    changed = _interleaved(F.when(named, without_mentions).otherwise(between), F.col("new"))
     mentions = F.when(named, F.size(F.filter(F.flatten(F.transform(between, words_of)), known))).otherwise(0)
     text = F.when(F.size("found") > 0, changed).otherwise(F.col("text"))
-    return joined.select("doc_id", text.alias("text"), F.coalesce(F.size("found") + mentions, F.lit(0)).cast("long").alias("n_replaced"))
+    return joined.select("doc_id", text.alias("text"), F.coalesce(F.size("found") - unchanged + mentions, F.lit(0)).cast("long").alias("n_replaced"))

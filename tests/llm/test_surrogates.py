@@ -72,3 +72,18 @@ def test_clean_and_odd_texts_stay(spark):
     assert replaced(spark, texts) == dict(enumerate(texts))
     assert replaced(spark, texts[:0] or ["x"]) == {0: "x"}
     assert replace_personal_data(spark.createDataFrame([], SCHEMA), "key").count() == 0
+
+
+def test_spellings_of_one_value_share_a_surrogate(spark):
+    texts = ["4070688330228692 4070 6883 3022 8692", "(555) 123-4567, 555-123-4567 or 555 123 4567", "Ann@Mail.com ann@mail.com"]
+    found = replaced(spark, texts)
+    card = re.fullmatch(r"(\d{16}) (\d{4} \d{4} \d{4} \d{4})", found[0]).groups()
+    assert card[0] == card[1].replace(" ", "") != "4070688330228692" and luhn(card[0])
+    phones = re.fullmatch(r"(\(\d{3}\) \d{3}-\d{4}), (\d{3}-\d{3}-\d{4}) or (\d{3} \d{3} \d{4})", found[1]).groups()
+    assert len({re.sub(r"\D", "", p) for p in phones}) == 1 and "4567" not in found[1]
+    assert len(set(found[2].split(" "))) == 1 and "nn@" not in found[2]
+
+
+def test_only_changed_values_are_counted(spark):
+    docs = spark.createDataFrame([(0, "1234567890123456 is no card, x@y.org is an address", ""), (1, None, "")], SCHEMA)
+    assert {r.doc_id: r.n_replaced for r in replace_personal_data(docs, "key").collect()} == {0: 1, 1: 0}

@@ -54,3 +54,12 @@ def test_null_and_repeated_ids_and_an_empty_table(spark):
     docs = spark.createDataFrame([(None, text, 0), (4, text, 0), (4, text, 0), (4, "x", 0)], SCHEMA)
     assert sorted(r.component_id for r in similar_texts(docs).collect()) == [4, 4, 4, 4]
     assert similar_texts(docs.limit(0)).count() == 0
+
+
+def test_long_words_of_the_same_letters_in_another_order_differ(spark):
+    # Thue-Morse words, made up for this test: many polynomial hashes can't tell the two apart.
+    one, other = "a", "b"
+    for _ in range(12):
+        one, other = one + other, other + one
+    docs = spark.createDataFrame([(1, one, 0), (2, other, 0), (3, one.upper(), 0), (4, f"x {one}", 0), (5, f"x  {other}", 0)], SCHEMA)
+    assert {r.doc_id: r.component_id for r in similar_texts(docs).collect()} == {1: 1, 2: 2, 3: 1, 4: 4, 5: 5}

@@ -14,11 +14,11 @@ from pyspark.sql.types import StructType
 
 def stream_parquet_table(spark: SparkSession, folder: str, name: str, schema: StructType,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet file(s) ``<name>.parquet`` or ``<name>/*.parquet`` found in ``folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream every ``<name>*.parquet`` in ``folder``, be it a file or a folder of Parquet files."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("recursiveFileLookup", "true").parquet(folder)
+    return reader.option("recursiveFileLookup", "true").parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def stream_bronze_text(spark: SparkSession, bronze_root: str, feed_type: str | None = None,

@@ -15,6 +15,7 @@ from delaylake import schemas
 from delaylake.operators.envelopes import build_envelopes
 from delaylake.operators.live_board import BOARD_SCHEMA, TRIP_BOARD_SQL
 from delaylake.operators.metrics import route_metrics
+from delaylake.plans import streams
 from delaylake.plans.lake_jobs import stored_envelopes
 from delaylake.session import fresh_location
 from delaylake.sources.feed_decoder import decode_feed_payloads
@@ -106,6 +107,17 @@ def test_trip_board_is_the_same_for_late_polls_and_restarts(spark, request, scal
     assert_same_rows(read_published(spark, out, BOARD_SCHEMA), root, TRIP_BOARD_SQL)
 
 
+@pytest.mark.parametrize("run, table", [
+    (streams.bronze_stream_ingest, "feed_payloads"),
+    (streams.silver_stream_ingest, "bronze_lines"),
+])
+def test_streams_read_tables_stored_as_folders(spark, sf0001, run, table):
+    root = tempfile.mkdtemp(prefix="stream-folders-")
+    os.mkdir(os.path.join(root, f"{table}.parquet"))
+    split_into(os.path.join(sf0001, f"{table}.parquet"), os.path.join(root, f"{table}.parquet"), "part", 3)
+    assert run(spark, root).count() == run(spark, sf0001).count() > 0
+
+
 def test_readers_get_the_newest_whole_version(spark):
     root = fresh_location(spark, "t-versions")
     for batch, size in ((0, 3), (1, 5), (1, 5)):

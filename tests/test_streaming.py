@@ -111,6 +111,8 @@ def test_trip_board_is_the_same_for_late_polls_and_restarts(spark, request, scal
     (streams.bronze_stream_ingest, "feed_payloads"),
     (streams.silver_stream_ingest, "bronze_lines"),
     (streams.live_trip_board, "tracked_feeds"),
+    (streams.streaming_route_metrics, "stop_delays"),
+    (streams.windowed_route_delays_stream, "stop_delays"),
 ])
 def test_streams_read_tables_stored_as_folders(spark, sf0001, run, table):
     root = tempfile.mkdtemp(prefix="stream-folders-")

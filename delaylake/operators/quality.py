@@ -14,6 +14,9 @@ from delaylake.schemas import SILVER_COLUMNS
 
 log = logging.getLogger(__name__)
 
+#: Rows whose distinct values one task holds.
+ROWS_PER_TASK = 250_000
+
 
 def silver_quality_profile(silver: DataFrame) -> DataFrame:
     """Per date: rows with missing or defaulted fields, and exact duplicate rows.
@@ -186,15 +189,19 @@ GROUP BY agency, vehicle_id, partition_date
 
 
 def trip_vehicle_conflicts(silver: DataFrame) -> DataFrame:
-    """Vehicles on two or more distinct trips within one poll."""
+    """Vehicles on two or more distinct trips within one poll.
+
+    Almost every row is a group of its own, so the number of tasks follows the number of
+    rows, and the memory of a task stays the same however large the table.
+    """
+    poll_vehicle = ["agency", "ingested_at", "vehicle_id"]
     rows = silver.where(
         F.col("agency").isNotNull() & F.col("ingested_at").isNotNull()
         & F.col("vehicle_id").isNotNull() & F.col("trip_id").isNotNull()
         & (F.col("vehicle_id") != "") & (F.col("trip_id") != "")
     )
-    return rows.groupBy("agency", "ingested_at", "vehicle_id").agg(
-        F.count_distinct("trip_id").alias("trips")
-    ).where(F.col("trips") >= 2)
+    dealt = rows.select(*poll_vehicle, "trip_id").repartition(silver.count() // ROWS_PER_TASK + 1, *poll_vehicle)
+    return dealt.groupBy(*poll_vehicle).agg(F.count_distinct("trip_id").alias("trips")).where(F.col("trips") >= 2)
 
 
 TRIP_VEHICLE_CONFLICTS_SQL = """

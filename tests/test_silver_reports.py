@@ -89,3 +89,14 @@ def test_gold_jobs_match_reference_sql_apart_from_run_time(spark, request, scale
     assert_same_rows(gold, root, metrics.ROUTE_METRICS_SQL)
     ranged = lake_jobs.route_metrics_date_range_run(spark, root, "2026-03-02", "2026-03-08")
     assert_same_rows(ranged, root, metrics.route_metrics_date_range_sql("2026-03-02", "2026-03-08"))
+
+
+def test_conflicts_are_dealt_to_more_tasks_as_rows_grow(spark, monkeypatch):
+    # Made-up rows: 300 vehicles, each on three trips.
+    silver = spark.range(900).selectExpr(
+        "concat('A', id % 2) AS agency", "concat('2026-03-02T08:00:0', id % 2) AS ingested_at", "concat('v', id % 300) AS vehicle_id", "concat('t', id) AS trip_id"
+    )
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 50)
+    conflicts = quality.trip_vehicle_conflicts(silver)
+    assert conflicts.rdd.getNumPartitions() == 19
+    assert [r.trips for r in conflicts.collect()] == [3] * 300

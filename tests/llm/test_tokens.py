@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -37,6 +38,15 @@ def test_ids_equal_the_library(texts):
         assert encoder.encode(text or "") == library_ids(text)[:-1].tobytes()
 
 
+def test_texts_encoded_together_keep_their_own_ids(texts):
+    batch = pa.array(["cut off", *texts, *texts[:300]])[1:]
+    ids, bounds = TextEncoder(default_tokenizer()).encode_all(batch)
+    assert len(bounds) == len(batch) + 1
+    for text, begin, end in zip(batch.to_pylist(), bounds[:-1], bounds[1:]):
+        assert ids[begin:end].tolist() == library_ids(text)[:-1].tolist()
+    assert [part.tolist() for part in TextEncoder(default_tokenizer()).encode_all(batch[:0])] == [[], [0]]
+
+
 def test_files_round_trip_in_document_order(spark, texts, tmp_path):
     rows = [(i, t, 1, "clash") for i, t in enumerate(texts)]
     random.Random(2).shuffle(rows)

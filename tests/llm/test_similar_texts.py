@@ -3,7 +3,9 @@
 import random
 import re
 
-from delaylake.llm.similar_texts import similar_texts
+import numpy as np
+
+from delaylake.llm.similar_texts import accompanied_sets, shingle_sets, signatures, similar_texts
 
 SCHEMA = "doc_id long, text string, component long"
 
@@ -63,3 +65,17 @@ def test_long_words_of_the_same_letters_in_another_order_differ(spark):
         one, other = one + other, other + one
     docs = spark.createDataFrame([(1, one, 0), (2, other, 0), (3, one.upper(), 0), (4, f"x {one}", 0), (5, f"x  {other}", 0)], SCHEMA)
     assert {r.doc_id: r.component_id for r in similar_texts(docs).collect()} == {1: 1, 2: 2, 3: 1, 4: 4, 5: 5}
+
+
+def test_only_sets_with_similar_company_are_signed(spark):
+    rng = random.Random(21)
+    words = [f"w{i}" for i in range(5000)]
+    texts = [rng.choices(words, k=rng.randint(20, 400)) for _ in range(300)]
+    near = [[*text[:-1], "other"] for text in texts[:40]]
+    # All others come twice, word for word, in different tasks.
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([*texts, *near, *texts[40:]])], "doc_id long, text string").repartition(4, "doc_id")
+    described = shingle_sets(docs).toPandas()
+    none = np.zeros(0, np.uint64)
+    signed = signatures(docs, none, accompanied_sets(docs, none, int(described["n_shingles"].sum())))
+    names = {r.set_id for r in signed.select("set_id").distinct().collect()}
+    assert names == set(described.loc[described["doc_id"].isin([*range(40), *range(300, 340)]), "set_id"])

op3_private_texts: shuffle only texts that hold personal data

Symptom: Replacing personal data shuffled 569 MB for 0.51 GB of documents, more than it read.
Evidence: The join with the values drawn again sent every document's text through a shuffle (565 MB), though 13,102 of 256,410 texts hold personal data; each text was also searched three times.
Fix: Texts with personal data are searched once and set aside as a narrow copy that the later steps read; all other texts pass through without the join.
Effect: at 0.6 GB of input CPU 1150 -> 888 s, shuffle 0.69 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.25 GB, longest task 29 -> 31 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 9769 -> 6635 s, shuffle 6.88 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 18.15 -> 12.52 GB, longest task 76 -> 76 s, peak JVM execution memory of a task 120 -> 120 MB; with hot keys, at 0.6 GB of input CPU 419 -> 430 s, shuffle 0.20 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.37 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -153,14 +153,14 @@ def _found(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
 
 
-def redrawn(docs: DataFrame, key: str) -> DataFrame:
-    """``value, attempt`` of the values and parts of names whose first surrogate is taken.
+def redrawn(found: DataFrame, key: str) -> DataFrame:
+    """``value, attempt`` of the values and parts of names in ``found`` whose first surrogate is taken.
 
     A surrogate is taken if another value has it or it is itself found in the texts.  The
     smallest value keeps it and the others draw again, until all surrogates differ.
     """
-    found = docs.select(F.explode(_found(F.col("text"))).alias("found")).distinct()
-    values = materialise(found.select(F.explode(_parts(F.col("found"))).alias("value")).distinct(), "personal-data")
+    different = found.select(F.explode("found").alias("found")).distinct()
+    values = materialise(different.select(F.explode(_parts(F.col("found"))).alias("value")).distinct(), "personal-data")
     attempts = values.select("value", F.lit(0).alias("attempt"))
     for round_no in range(MAX_ATTEMPTS):
         drawn = materialise(attempts.select("value", "attempt", surrogate(F.col("value"), key, F.col("attempt")).alias("new")), "surrogates")
@@ -187,9 +187,15 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     spelled with other separators, or an address with other capitals, is the same one.  Texts
     without any stay as they are, null texts stay null, repeated rows are treated alike, and an
     empty table stays empty.
+
+    Texts with personal data are searched once and set aside, as only they need the join with the
+    values drawn again; all others pass through unshuffled.
     """
-    again = redrawn(docs, key)
-    found = docs.select("doc_id", "text", _found(F.col("text")).alias("found"))
+    personal = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
+    clean = docs.where(~personal).select("doc_id", "text", F.lit(0).cast("long").alias("n_replaced"))
+    found = docs.where(personal).select("doc_id", "text", _found(F.col("text")).alias("found"))
+    found = materialise(found, "texts-with-personal-data")
+    again = redrawn(found, key)
     occurring = found.select("doc_id", F.explode(F.array_distinct(F.flatten(F.transform("found", _parts)))).alias("value"))
     special = occurring.join(again, "value").groupBy("doc_id").agg(F.collect_set(F.struct("value", "attempt")).alias("again"))
     special = special.select(F.col("doc_id").alias("special_id"), F.map_from_entries("again").alias("again"))
@@ -233,5 +239,5 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     without_mentions = F.transform(between, lambda part: _interleaved(F.split(part, WORD, -1), F.transform(words_of(part), new_mention)))
     changed = _interleaved(F.when(named, without_mentions).otherwise(between), F.col("new"))
     mentions = F.when(named, F.size(F.filter(F.flatten(F.transform(between, words_of)), known))).otherwise(0)
-    text = F.when(F.size("found") > 0, changed).otherwise(F.col("text"))
-    return joined.select("doc_id", text.alias("text"), F.coalesce(F.size("found") - unchanged + mentions, F.lit(0)).cast("long").alias("n_replaced"))
+    n_replaced = (F.size("found") - unchanged + mentions).cast("long")
+    return joined.select("doc_id", changed.alias("text"), n_replaced.alias("n_replaced")).unionByName(clean)

@@ -17,6 +17,12 @@ def replaced(spark, texts):
     return {r.doc_id: r.text for r in replace_personal_data(docs, "key").collect()}
 
 
+def united_plans(df):
+    """The optimised plans that a union puts together."""
+    children = df._jdf.queryExecution().optimizedPlan().children()
+    return [children.apply(i).toString() for i in range(children.size())]
+
+
 def test_surrogates_keep_the_form(spark):
     found = replaced(
         spark,
@@ -87,3 +93,19 @@ def test_spellings_of_one_value_share_a_surrogate(spark):
 def test_only_changed_values_are_counted(spark):
     docs = spark.createDataFrame([(0, "1234567890123456 is no card, x@y.org is an address", ""), (1, None, "")], SCHEMA)
     assert {r.doc_id: r.n_replaced for r in replace_personal_data(docs, "key").collect()} == {0: 1, 1: 0}
+
+
+def test_only_texts_with_personal_data_are_shuffled(spark):
+    docs = spark.createDataFrame([(0, "x@y.org", ""), (1, "clean", ""), (2, None, "")], SCHEMA)
+    changed, clean = united_plans(replace_personal_data(docs, "key"))
+    assert "Join" in changed and "Join" not in clean
+
+
+def test_rows_with_one_id_or_none_are_treated_alike(spark):
+    texts = [(7, "x@y.org"), (7, "x@y.org"), (7, "clean"), (None, "x@y.org"), (None, None), (None, "")]
+    docs = spark.createDataFrame([(i, t, "") for i, t in texts], SCHEMA)
+    rows = [(r.doc_id, r.text, r.n_replaced) for r in replace_personal_data(docs, "key").collect()]
+    new = next(text for _, text, n in rows if n)
+    assert new.endswith(".example")
+    wanted = [(i, new, 1) if t == "x@y.org" else (i, t, 0) for i, t in texts]
+    assert sorted(rows, key=str) == sorted(wanted, key=str)
